@@ -53,11 +53,9 @@ class Warehouse:
     ) -> DataFrame:
         """Replace table `name` with `df` and return the stored table.
 
-        With `key`, the rows are checked first and a KeyViolation leaves the old
-        table untouched.
+        With `key`, the staged rows are checked before the target is touched, so a
+        KeyViolation leaves the old table in place.
         """
-        if key:
-            check_unique_key(df, key, name)
         stage = f"{self.path(name)}.__stage_{uuid.uuid4().hex}"
         writer = df.write.mode("errorifexists")
         if partition_by:
@@ -65,6 +63,8 @@ class Warehouse:
         writer.parquet(stage)
         try:
             staged = self.spark.read.parquet(stage)
+            if key:
+                check_unique_key(staged, key, name)
             out = staged.write.mode("overwrite")
             if partition_by:
                 out = out.partitionBy(*partition_by)
