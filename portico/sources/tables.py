@@ -90,3 +90,27 @@ def stack_logs(
 def command_is_open(c: str = "motor_command") -> Column:
     """Opening command, compared after stripping and lower-casing."""
     return F.lower(strip_ws(F.col(c))) == F.lit("open")
+
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def read_raw_stream(
+    spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """A raw table read as a stream of arriving Parquet files, with its declared schema.
+
+    A table stored as one file is watched in its folder through a file-name filter;
+    a table stored as a folder of parts is watched as that folder.
+    """
+    path = table_path(root, name)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))

@@ -35,6 +35,11 @@ class Warehouse:
         fs, p = self._fs(self.path(name) + "/_SUCCESS")
         return bool(fs.exists(p))
 
+    def has_folder(self, name: str) -> bool:
+        """True when the table folder exists (dynamic partition writes leave no marker)."""
+        fs, p = self._fs(self.path(name))
+        return bool(fs.exists(p))
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
