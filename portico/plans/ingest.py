@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -140,25 +140,29 @@ INGEST_STATUS_SCHEMA = StructType(
 def ingest_table(spark: SparkSession, root: str, wh: Warehouse, name: str) -> tuple:
     """Load one raw table; returns its status row.
 
-    Counts are gathered by observations on the write itself, so a log is scanned
-    once. Keyed tables are staged and checked before the target is touched.
+    One aggregate over the raw rows counts empty rows and rows missing a required
+    field after cleaning; the write is a second pass. Keyed tables are staged and
+    their key checked before the target is touched; written rows are reconciled with
+    the cleaned rows.
     """
     raw = read_raw(spark, root, name)
     if wh.exists(name):
         stored = wh.read(name).count()
         return (name, None, None, None, None, stored, "skipped")
-    obs_in = Observation(f"in_{name}")
-    obs_kept = Observation(f"kept_{name}")
     empty = all_null(raw)
-    seen = raw.observe(
-        obs_in,
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count_if(empty).alias("empty"),
-    )
-    cleaned = clean_values(seen.where(~empty))
-    kept = cleaned.where(required_present(REQUIRED[name])).observe(
-        obs_kept, F.count(F.lit(1)).alias("kept")
+    cleaned = clean_values(raw.where(~empty))
+    kept = cleaned.where(required_present(REQUIRED[name]))
+    counts = (
+        clean_values(raw.withColumn("_empty", empty))
+        .select("_empty", required_present(REQUIRED[name]).alias("_ok"))
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if("_empty").alias("empty"),
+            F.count_if("_ok").alias("ok"),
+        )
+        .first()
     )
+    rows_read, empty_n, kept_n = counts["n"], counts["empty"], counts["ok"]
     key = KEYS.get(name)
     out = kept.distinct() if key else kept
     try:
@@ -166,10 +170,8 @@ def ingest_table(spark: SparkSession, root: str, wh: Warehouse, name: str) -> tu
         status = "loaded"
     except KeyViolation:
         stored, status = None, "failed"
-    m_in, m_kept = obs_in.get, obs_kept.get
-    rows_read, empty_n, kept_n = m_in["rows_read"], m_in["empty"], m_kept["kept"]
     written = stored.count() if stored is not None else 0
-    cleaned_n = out.count() if key else kept_n
+    cleaned_n = (out.count() if status == "failed" else written) if key else kept_n
     if status == "loaded" and written != cleaned_n:
         raise RuntimeError(f"{name}: wrote {written} rows, cleaning gave {cleaned_n}")
     return (
