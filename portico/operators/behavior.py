@@ -170,24 +170,25 @@ def logged_door_ids(logs: dict[str, DataFrame]) -> DataFrame:
 def behavior_metrics_quality(
     metrics: DataFrame, logs: dict[str, DataFrame], registry: DataFrame
 ) -> DataFrame:
-    per_door = metrics.groupBy("door_id").agg(F.count(F.lit(1)).alias("n"))
-    reg_ids = registry.select("door_id").distinct()
-    m = metrics.join(reg_ids.withColumn("_reg", F.lit(True)), "door_id", "left").agg(
+    spark = metrics.sparkSession
+    metrics = metrics.persist()
+    reg_ids = registry.select("door_id").distinct().withColumn("_reg", F.lit(True))
+    m = metrics.join(reg_ids, "door_id", "left").agg(
         F.count(F.lit(1)).alias("metric_rows"),
         F.count_if(F.col("_reg").isNull()).alias("unregistered_doors"),
+    ).first()
+    dup = (
+        metrics.groupBy("door_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)))
+        .first()[0]
     )
-    dup = per_door.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("duplicate_surplus"))
-    logged = logged_door_ids(logs).agg(F.count(F.lit(1)).alias("distinct_logged_doors"))
-    return (
-        m.crossJoin(dup)
-        .crossJoin(logged)
-        .select(
-            "metric_rows",
-            F.col("duplicate_surplus").cast("bigint").alias("duplicate_surplus"),
-            "unregistered_doors",
-            "distinct_logged_doors",
-            (F.col("distinct_logged_doors") - F.col("metric_rows")).alias("coverage_gap"),
-        )
+    logged = logged_door_ids(logs).count()
+    row = (m["metric_rows"], int(dup), m["unregistered_doors"], logged, logged - m["metric_rows"])
+    return spark.createDataFrame(
+        [row],
+        "metric_rows bigint, duplicate_surplus bigint, unregistered_doors bigint, "
+        "distinct_logged_doors bigint, coverage_gap bigint",
     )
 
 

@@ -4,7 +4,8 @@
   is one aggregate returning at most `bins` rows; only the final slice, bounded by
   `collect_limit` values, reaches the driver. Spark's exact `percentile` would instead
   merge a map of every distinct value into one task.
-- standardize: z-scores from one global aggregate, joined back as a single row.
+- standardize: z-scores from one global aggregate; its two numbers per column are
+  folded into the projection as literals.
 - average_rank: rank of a score with few distinct values (a rounded 0-100 score has
   at most 1,001) through a histogram and a broadcast of that bounded histogram.
 """
@@ -78,26 +79,27 @@ def standardize(
     for c in columns:
         v = F.col(c).cast("double")
         aggs += [F.avg(v).alias(f"_m_{c}"), F.stddev_pop(v).alias(f"_s_{c}")]
-    params = df.agg(*aggs)
+    params = df.agg(*aggs).first()
     out = [F.col(key)]
     for c in columns:
-        v, m, s = F.col(c).cast("double"), F.col(f"_m_{c}"), F.col(f"_s_{c}")
-        z = F.when(v.isNull() | s.isNull() | (s == 0), F.lit(0.0)).otherwise((v - m) / s)
+        v = F.col(c).cast("double")
+        m, s = params[f"_m_{c}"], params[f"_s_{c}"]
+        if m is None or s is None or s == 0:
+            z = F.lit(0.0)
+        else:
+            z = F.when(v.isNull(), F.lit(0.0)).otherwise((v - F.lit(m)) / F.lit(s))
         out.append(z.alias(f"{prefix}{c}"))
-    return df.crossJoin(F.broadcast(params)).select(*out)
+    return df.select(*out)
 
 
 def minmax_score(df: DataFrame, col: str, scale: float = 100.0, places: int = 1) -> Column:
-    """Expression for 100 * (x - min) / (max - min), rounded half to even; needs the
-    `_min`/`_max` columns that `with_minmax` adds. A zero range scores 0."""
-    x, mn, mx = F.col(col), F.col("_min"), F.col("_max")
-    raw = F.when(mx == mn, F.lit(0.0)).otherwise(F.lit(scale) * (x - mn) / (mx - mn))
-    return F.bround(raw, places)
-
-
-def with_minmax(df: DataFrame, col: str) -> DataFrame:
-    mm = df.agg(F.min(col).alias("_min"), F.max(col).alias("_max"))
-    return df.crossJoin(F.broadcast(mm))
+    """Expression for 100 * (x - min) / (max - min) over `df`, rounded half to even;
+    a zero range scores 0 for every row."""
+    mm = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
+    lo, hi = mm["lo"], mm["hi"]
+    if lo is None or hi == lo:
+        return F.lit(0.0)
+    return F.bround(F.lit(scale) * (F.col(col) - F.lit(lo)) / F.lit(hi - lo), places)
 
 
 def average_rank(df: DataFrame, score: str, out: str = "rank") -> DataFrame:
