@@ -12,11 +12,35 @@ def nan_to_null(c: str | Column) -> Column:
     return F.nanvl(c, F.lit(None).cast("double"))
 
 
-def ratio_half_up(num: Column, den: Column, scale: int, precision: int = 20) -> Column:
-    """Exact count ratio num / den rounded half away from zero, as a decimal."""
-    n = num.cast(f"decimal({precision},0)")
-    d = den.cast(f"decimal({precision},0)")
-    return F.round(F.try_divide(n, d), scale)
+UNITS = 10**9  # readings are summed exactly as integers of 1e-9
+
+
+def ratio_half_up(num: str, den: str, scale: int) -> Column:
+    """Exact ratio of two non-negative counts, rounded half up, as a decimal.
+
+    Integer arithmetic: floor((2 * num * 10^s + den) / (2 * den)) / 10^s, so no
+    intermediate rounding can move a value onto or off a midpoint.
+    """
+    p = 10**scale
+    q = F.expr(f"(CAST({num} AS BIGINT) * {2 * p} + CAST({den} AS BIGINT)) div (CAST({den} AS BIGINT) * 2)")
+    return F.when(F.col(den) > 0, q.cast("decimal(20,0)") / F.lit(p))
+
+
+def exact_units(c: Column) -> Column:
+    """A reading as an exact integer count of 1e-9 units (for exact sums)."""
+    return F.round(c * F.lit(float(UNITS))).cast("decimal(20,0)")
+
+
+def mean_half_even(units_sum: str, n: str, scale: int) -> Column:
+    """Exact mean sum / n of readings summed by exact_units, rounded half to even."""
+    d = f"(CAST({n} AS DECIMAL(20,0)) * {10 ** (9 - scale)})"
+    a = f"abs({units_sum})"
+    q = f"({a} div {d})"
+    r = f"({a} - {q} * {d})"
+    up = f"(2 * {r} > {d} OR (2 * {r} = {d} AND {q} % 2 = 1))"
+    mag = f"({q} + CASE WHEN {up} THEN 1 ELSE 0 END)"
+    signed = f"(CASE WHEN {units_sum} < 0 THEN -{mag} ELSE {mag} END)"
+    return F.when(F.col(n) > 0, F.expr(signed).cast("decimal(20,0)") / F.lit(10**scale))
 
 
 def round_half_even(c: Column, scale: int) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from portico.functions.flags import any_flag_equals_one
-from portico.functions.numeric import ratio_half_up, round_half_even
+from portico.functions.numeric import exact_units, mean_half_even, ratio_half_up, round_half_even
 from portico.schemas import BEHAVIOR_FLAGS, LOG_FAMILIES
 from portico.sources.tables import command_is_open, stack_logs
 
@@ -61,6 +61,7 @@ def daily_profile(logs: dict[str, DataFrame]) -> DataFrame:
             F.count_if(F.col("is_open")).alias("cycles"),
             F.count(t).alias("temp_n"),
             F.sum(t).alias("temp_sum"),
+            F.sum(exact_units(t)).alias("temp_units"),
             (F.var_pop(t) * F.count(t)).alias("temp_m2"),
             F.count_if(F.col("sensor_hit")).alias("sensor_rows"),
         )
@@ -101,6 +102,7 @@ def door_profile(daily: DataFrame) -> DataFrame:
         F.sum("sensor_rows").alias("sensor_rows"),
         F.sum(n_d).alias("temp_n"),
         F.sum(s_d).alias("temp_sum"),
+        F.sum("temp_units").alias("temp_units"),
         F.sum(F.col("temp_m2") + F.when(n_d > 0, s_d * s_d / n_d).otherwise(0.0)).alias("_q"),
     )
     n, s = F.col("temp_n"), F.col("temp_sum")
@@ -114,6 +116,7 @@ def door_profile(daily: DataFrame) -> DataFrame:
         "total_rows",
         "sensor_rows",
         "temp_n",
+        "temp_units",
         F.when(n > 0, s / n).alias("temp_mean"),
         F.when(n > 1, F.sqrt(m2 / (n - 1))).alias("temp_stddev"),
     )
@@ -142,17 +145,17 @@ def behavior_metrics(logs: dict[str, DataFrame], registry: DataFrame) -> DataFra
     prof = door_profile(daily_profile(logs))
     metrics = prof.select(
         "door_id",
-        ratio_half_up(F.col("total_cycles"), F.col("active_days"), 1)
+        ratio_half_up("total_cycles", "active_days", 1)
         .cast(METRIC_TYPES["avg_cycles_per_day"])
         .alias("avg_cycles_per_day"),
         F.col("peak_cycles").cast(METRIC_TYPES["peak_usage_cycles"]).alias("peak_usage_cycles"),
-        round_half_even(F.col("temp_mean"), 1)
+        mean_half_even("temp_units", "temp_n", 1)
         .cast(METRIC_TYPES["avg_motor_temp"])
         .alias("avg_motor_temp"),
         round_half_even(F.col("temp_stddev"), 2)
         .cast(METRIC_TYPES["temp_variability"])
         .alias("temp_variability"),
-        ratio_half_up(F.col("sensor_rows"), F.col("total_rows"), 3)
+        ratio_half_up("sensor_rows", "total_rows", 3)
         .cast(METRIC_TYPES["sensor_activation_rate"])
         .alias("sensor_activation_rate"),
     )

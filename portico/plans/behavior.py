@@ -129,6 +129,9 @@ cyc AS (
 ),
 sens AS (
   SELECT log_family, door_id, avg(motor_temperature) AS t_mean,
+         abs(sum(CAST(round(motor_temperature * 1e9) AS HUGEINT))) AS t_abs,
+         sum(CAST(round(motor_temperature * 1e9) AS HUGEINT)) < 0 AS t_neg,
+         count(motor_temperature) AS t_n,
          stddev_samp(motor_temperature) AS t_std,
          count_if(sensor_hit) AS hits, count(*) AS n
   FROM behavior_rows GROUP BY ALL
@@ -137,7 +140,12 @@ metrics AS (
   SELECT c.door_id,
     CAST(((20 * c.total + c.days) // (2 * c.days)) / 10.0 AS DECIMAL(8,1)) AS avg_cycles_per_day,
     CAST(c.peak AS DECIMAL(8,1)) AS peak_usage_cycles,
-    CAST(round_even(s.t_mean, 1) AS DECIMAL(5,1)) AS avg_motor_temp,
+    CAST((CASE WHEN s.t_neg THEN -1 ELSE 1 END) *
+         (s.t_abs // (s.t_n * 100000000) +
+          CASE WHEN 2 * (s.t_abs % (s.t_n * 100000000)) > s.t_n * 100000000
+                 OR (2 * (s.t_abs % (s.t_n * 100000000)) = s.t_n * 100000000
+                     AND (s.t_abs // (s.t_n * 100000000)) % 2 = 1) THEN 1 ELSE 0 END) / 10.0
+         AS DECIMAL(5,1)) AS avg_motor_temp,
     CAST(round_even(s.t_std, 2) AS DECIMAL(5,2)) AS temp_variability,
     CAST(((2000 * s.hits + s.n) // (2 * s.n)) / 1000.0 AS DECIMAL(5,3)) AS sensor_activation_rate,
     r.installation_environment AS environment, r.door_type
