@@ -7,13 +7,11 @@ other functions expose the cleaned tables and the quality reports on their own.
 
 from __future__ import annotations
 
-from functools import reduce
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    BooleanType,
-    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -185,15 +183,22 @@ def ingest_table(spark: SparkSession, root: str, wh: Warehouse, name: str) -> tu
     )
 
 
-def ingest_raw_tables(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+def ingest_raw_tables(
+    spark: SparkSession, root: str, warehouse: str | None = None, parallel_tables: int = 4
+) -> DataFrame:
     """Load every raw door table; one status row per table."""
     wh = Warehouse(spark, warehouse or default_warehouse(spark, "ingest"))
-    rows = []
-    for name in RAW_TABLES:
+
+    def load(name: str) -> tuple:
         try:
-            rows.append(ingest_table(spark, root, wh, name))
+            return ingest_table(spark, root, wh, name)
         except KeyViolation:
-            rows.append((name, None, None, None, None, 0, "failed"))
+            return (name, None, None, None, None, 0, "failed")
+
+    # Tables are independent jobs; running a few at once keeps the cluster busy while
+    # the small lookups load, and one failure does not stop the others.
+    with ThreadPoolExecutor(max_workers=parallel_tables) as pool:
+        rows = list(pool.map(load, RAW_TABLES))
     return spark.createDataFrame(rows, INGEST_STATUS_SCHEMA)
 
 

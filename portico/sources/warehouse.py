@@ -59,7 +59,9 @@ class Warehouse:
         """Replace table `name` with `df` and return the stored table.
 
         With `key`, the staged rows are checked before the target is touched, so a
-        KeyViolation leaves the old table in place.
+        KeyViolation leaves the old table in place. A new table is moved into place
+        by renaming the stage (one write); an existing one is overwritten from the
+        finished stage, never while the new rows are still being computed.
         """
         stage = f"{self.path(name)}.__stage_{uuid.uuid4().hex}"
         writer = df.write.mode("errorifexists")
@@ -70,6 +72,12 @@ class Warehouse:
             staged = self.spark.read.parquet(stage)
             if key:
                 check_unique_key(staged, key, name)
+            if not self.has_folder(name):
+                fs, src = self._fs(stage)
+                _, dst = self._fs(self.path(name))
+                fs.mkdirs(dst.getParent())
+                if fs.rename(src, dst):
+                    return self.read(name)
             out = staged.write.mode("overwrite")
             if partition_by:
                 out = out.partitionBy(*partition_by)

@@ -25,3 +25,9 @@ def test_quantile_ranks(spark, sf001):
             assert est in set(v)
             lo, hi = np.searchsorted(v, est, "left"), np.searchsorted(v, est, "right")
             assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
+
+
+def test_installed_base_coverage(spark, sf001):
+    from tests.compare import assert_matches
+
+    assert_matches(job.installed_base_coverage(spark, sf001), sf001, job.INSTALLED_BASE_COVERAGE_SQL)

@@ -1,7 +1,6 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from portico.operators import dbscan as db
 from portico.operators import gmm, kmeans

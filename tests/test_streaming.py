@@ -1,7 +1,4 @@
 import shutil
-from pathlib import Path
-
-import pytest
 
 from portico.plans import behavior
 from portico.streaming import jobs
