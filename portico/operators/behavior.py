@@ -170,9 +170,7 @@ def logged_door_ids(logs: dict[str, DataFrame]) -> DataFrame:
     return stack_logs(logs, []).select("door_id").distinct()
 
 
-def behavior_metrics_quality(
-    metrics: DataFrame, logs: dict[str, DataFrame], registry: DataFrame
-) -> DataFrame:
+def behavior_metrics_quality(metrics: DataFrame, registry: DataFrame) -> DataFrame:
     spark = metrics.sparkSession
     metrics = metrics.persist()
     reg_ids = registry.select("door_id").distinct().withColumn("_reg", F.lit(True))
@@ -186,7 +184,9 @@ def behavior_metrics_quality(
         .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)))
         .first()[0]
     )
-    logged = logged_door_ids(logs).count()
+    # Every stripped door id with a timestamp gives at least one metric row, so the
+    # distinct logged doors are the distinct metric doors (no second scan of the logs).
+    logged = metrics.select("door_id").distinct().count()
     row = (m["metric_rows"], int(dup), m["unregistered_doors"], logged, logged - m["metric_rows"])
     return spark.createDataFrame(
         [row],

@@ -53,7 +53,7 @@ def behavior_metrics_quality(spark: SparkSession, root: str) -> DataFrame:
     """Duplicate, unregistered and uncovered doors of the metrics, as one row."""
     logs = read_logs(spark, root)
     registry = read_raw(spark, root, "doors_registry")
-    return ops.behavior_metrics_quality(ops.behavior_metrics(logs, registry), logs, registry)
+    return ops.behavior_metrics_quality(ops.behavior_metrics(logs, registry), registry)
 
 
 def logged_door_activity(spark: SparkSession, root: str) -> DataFrame:

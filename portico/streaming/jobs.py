@@ -86,7 +86,15 @@ def upsert_partitions(
         kept = old.join(updates.select(*key), list(key), "left_anti")
         merged = kept.unionByName(updates.select(*old.columns))
     else:
-        merged = updates
+        # A new table is written in place: replaying this batch after a failure
+        # overwrites the same partitions with the same totals.
+        try:
+            updates.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+                partition
+            ).parquet(path)
+        finally:
+            updates.unpersist()
+        return
     stage = f"{path}.__stage_{uuid.uuid4().hex}"
     merged.write.partitionBy(partition).parquet(stage)
     try:
