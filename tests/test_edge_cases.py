@@ -96,14 +96,24 @@ def test_fill_values_median_and_mode(spark):
 
 
 def test_unseen_category_is_all_zero(spark):
-    from pyspark.ml import Pipeline
     from pyspark.ml.functions import vector_to_array
 
-    train = spark.createDataFrame([("a", 1.0), ("b", 2.0)], "c string, x double")
-    model = Pipeline(stages=prep.one_hot_stages(["c"], ["x"])).fit(train)
-    test = spark.createDataFrame([("a", 5.0), ("zzz", 6.0)], "c string, x double")
-    got = {r.c: r.f for r in model.transform(test).select("c", vector_to_array("features").alias("f")).collect()}
-    assert got == {"a": [1.0, 0.0, 5.0], "zzz": [0.0, 0.0, 6.0]}
+    train = spark.createDataFrame([("b", 1.0), ("a", 2.0), (None, 3.0)], "c string, x double")
+    enc = prep.OneHot(["c"], ["x"]).fit(train)
+    test = spark.createDataFrame([("a", 5.0), ("zzz", 6.0), (None, None)], "c string, x double")
+    got = [r.f for r in enc.transform(test).select(vector_to_array("features").alias("f")).collect()]
+    assert got[0] == [1.0, 0.0, 5.0] and got[1] == [0.0, 0.0, 6.0]
+    assert got[2][:2] == [0.0, 0.0] and got[2][2] != got[2][2]
+
+
+def test_single_value_category_encodes(spark):
+    train = spark.createDataFrame([("only", 1.0), (None, 2.0)], "c string, x double")
+    enc = prep.OneHot(["c", "c"], ["x"]).fit(train)
+    assert [list(r.f) for r in prep.feature_matrix(train, ["c"], ["x"]).select(F.col("features").alias("f")).collect()] == [
+        [1.0, 1.0],
+        [0.0, 2.0],
+    ]
+    assert enc.values == {"c": ["only"]}
 
 
 def test_duplicate_metrics_leave_old_table(spark, scratch_dir, tmp_path):
