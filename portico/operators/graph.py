@@ -38,20 +38,16 @@ def connected_components(
             F.min("c").alias("nc")
         )
         new = lab.join(nb.withColumnRenamed("src", "v"), [*g, "v"], "left").select(
-            *g, "v", F.least("c", F.coalesce("nc", "c")).alias("c")
+            *g, "v", F.least("c", F.coalesce("nc", "c")).alias("c"), F.col("c").alias("_old")
         )
         # Pointer jumping: follow the label to its own label.
         hop = new.select(*g, F.col("v").alias("c"), F.col("c").alias("cc"))
-        new = new.join(hop, [*g, "c"], "left").select(*g, "v", F.coalesce("cc", "c").alias("c"))
-        new = new.persist()
-        new = new.checkpoint()
-        changed = (
-            new.alias("n")
-            .join(lab.alias("o"), [*g, "v"])
-            .where(F.col("n.c") != F.col("o.c"))
-            .limit(1)
-            .count()
+        new = new.join(hop, [*g, "c"], "left").select(
+            *g, "v", F.coalesce("cc", "c").alias("c"), "_old"
         )
+        new = new.persist().checkpoint()
+        changed = new.where(F.col("c") != F.col("_old")).limit(1).count()
+        new = new.drop("_old")
         lab = new
         if not changed:
             break
