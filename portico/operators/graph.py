@@ -1,9 +1,10 @@
-"""Connected components of an edge table, by min-label propagation with pointer jumping.
+"""Connected components of an edge table, by min-label hooking with pointer jumping.
 
-Each round is two joins and an aggregate over the edges; labels converge to the
-smallest vertex of each component. Every round's labels are checkpointed (to the
-session's checkpoint folder): each round reads the previous labels twice, so without
-cutting the lineage the plan would double per round.
+A round gives every vertex, and the vertex its label points to, the smallest label seen
+next door, then follows each label to its own label. Rounds run until no label changes;
+their number grows with the logarithm of the longest path. Every round's labels are
+checkpointed in the session's shared checkpoint folder, because the next round reads them
+three times and the plan would otherwise triple each time.
 """
 
 from __future__ import annotations
@@ -15,40 +16,40 @@ from pyspark.sql import functions as F
 
 
 def connected_components(
-    vertices: DataFrame,
-    edges: DataFrame,
-    group: Sequence[str] = (),
-    *,
-    max_rounds: int = 200,
+    vertices: DataFrame, edges: DataFrame, group: Sequence[str] = ()
 ) -> DataFrame:
     """(group..., v, component) where component is the smallest v of its component.
 
-    `vertices` has (group..., v); `edges` has (group..., src, dst), taken as undirected.
-    `group` columns keep independent graphs apart (for example one graph per trial).
+    `vertices` has (group..., v); `edges` has (group..., src, dst), taken as undirected;
+    both ends of an edge must be vertices. `group` columns keep independent graphs apart
+    (for example one graph per trial).
     """
     g = list(group)
-    e = edges.select(*g, "src", "dst").unionByName(
-        edges.select(*g, F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).where(F.col("src") != F.col("dst")).distinct()
-    e = e.persist()
-    lab = vertices.select(*g, "v", F.col("v").alias("c")).checkpoint()
-    for _ in range(max_rounds):
-        # Each vertex takes the smallest label among itself and its neighbours.
-        nb = e.join(lab.withColumnRenamed("v", "dst"), [*g, "dst"]).groupBy(*g, "src").agg(
-            F.min("c").alias("nc")
+    forward = edges.select(*g, "src", "dst").where(F.col("src") != F.col("dst"))
+    links = (
+        forward.unionByName(forward.select(*g, F.col("dst").alias("src"), F.col("src").alias("dst")))
+        .distinct()
+        .checkpoint()
+    )
+    labels = vertices.select(*g, "v", F.col("v").alias("c")).distinct().checkpoint()
+    while True:
+        nearest = (
+            links.join(labels.withColumnRenamed("v", "dst"), [*g, "dst"])
+            .groupBy(*g, F.col("src").alias("v"))
+            .agg(F.min("c").alias("m"))
         )
-        new = lab.join(nb.withColumnRenamed("src", "v"), [*g, "v"], "left").select(
-            *g, "v", F.least("c", F.coalesce("nc", "c")).alias("c"), F.col("c").alias("_old")
+        seen = labels.join(nearest, [*g, "v"], "left")
+        own = seen.select(*g, "v", F.least("c", "m").alias("c"), F.col("c").alias("old"))
+        hooked = seen.where(F.col("m") < F.col("c")).select(
+            *g, F.col("c").alias("v"), F.col("m").alias("c"), F.lit(None).alias("old")
         )
-        # Pointer jumping: follow the label to its own label.
-        hop = new.select(*g, F.col("v").alias("c"), F.col("c").alias("cc"))
-        new = new.join(hop, [*g, "c"], "left").select(
-            *g, "v", F.coalesce("cc", "c").alias("c"), "_old"
+        new = own.unionByName(hooked)
+        new = new.groupBy(*g, "v").agg(F.min("c").alias("c"), F.max("old").alias("old"))
+        hop = new.select(*g, F.col("v").alias("c"), F.col("c").alias("next"))
+        new = new.join(hop, [*g, "c"]).select(
+            *g, "v", F.col("next").alias("c"), (F.col("next") != F.col("old")).alias("changed")
         )
-        new = new.persist().checkpoint()
-        changed = new.where(F.col("c") != F.col("_old")).limit(1).count()
-        new = new.drop("_old")
-        lab = new
-        if not changed:
-            break
-    return lab.withColumnRenamed("c", "component")
+        new = new.checkpoint()
+        labels = new.drop("changed")
+        if new.where("changed").isEmpty():
+            return labels.withColumnRenamed("c", "component")
