@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 #: White space that separates words, as a Java and Python regular-expression class.
 SPACE = r"[\x20\x09-\x0D]"
+#: A character of a word.
+WORD = r"[^\x20\x09-\x0D]"
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -50,16 +52,35 @@ def let(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def keep_rows(docs: DataFrame, decided: DataFrame) -> DataFrame:
-    """The rows of `docs` named in `decided` (id_hash, text_hash), one of each pair.
+def word_hashes(text: Column) -> Column:
+    """The hash of each word of a text, in order, with native functions."""
+    return F.transform(F.array_remove(F.split(text, f"{SPACE}+"), ""), lambda word: F.xxhash64(word))
 
-    The pair stands for (doc_id, text): the hash of an id is one-to-one, a null has its
-    own value, and rows that share an id but not the text stay apart.
-    """
-    a, b = fresh(docs, "id_hash"), fresh(docs, "text_hash")
-    marked = docs.withColumn(a, F.xxhash64("doc_id")).withColumn(b, F.xxhash64("text"))
-    wanted = decided.select(F.col("id_hash").alias(a), F.col("text_hash").alias(b)).distinct()
-    return marked.join(wanted, [a, b], "left_semi").dropDuplicates([a, b]).select(*docs.columns)
+
+def window_hashes(words: Column, width: int) -> Column:
+    """A hash for each run of `width` elements of an array that has at least as many."""
+    starts = F.sequence(F.lit(0), F.size(words) - width)
+    return F.transform(starts, lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(width))))
+
+
+#: What tells a document row: the hash of an id is one-to-one, a null has its own value, and
+#: rows that share an id but not the text stay apart.
+ROW_KEY = ["id_hash", "text_hash"]
+
+
+def row_key() -> list[Column]:
+    return [F.xxhash64("doc_id").alias("id_hash"), F.xxhash64("text").alias("text_hash")]
+
+
+def select_rows(docs: DataFrame, named: DataFrame, how: str) -> DataFrame:
+    """The rows of `docs` that `named` holds by ROW_KEY (left_semi) or doesn't (left_anti)."""
+    own = [fresh(docs, name) for name in ROW_KEY]
+    marked = docs.withColumns(dict(zip(own, row_key())))
+    wanted = named.select(*(F.col(a).alias(b) for a, b in zip(ROW_KEY, own)))
+    kept = marked.join(wanted, own, how)
+    # Of a chosen row's exact repeats one is enough; the join has already brought them together.
+    kept = kept.dropDuplicates(own) if how == "left_semi" else kept
+    return kept.select(*docs.columns)
 
 
 def shared_folder(spark: SparkSession, job: str) -> str:

@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portico.llm.common import documents, keep_rows, lower_words, utf8
+from portico.llm.common import documents, lower_words, row_key, select_rows, utf8
 from portico.operators.graph import connected_components
 
 SHINGLE_WORDS = 4
@@ -122,8 +122,7 @@ def near_duplicate_groups(
     """
     rows = docs.select(
         "doc_id",
-        F.xxhash64("doc_id").alias("id_hash"),
-        F.xxhash64("text").alias("text_hash"),
+        *row_key(),
         fingerprint_column("text", shingle_words).alias("fp"),
     ).checkpoint()
     first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_hash"))
@@ -148,4 +147,4 @@ def document_groups(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     """`docs` with one document of each near-duplicate group."""
-    return keep_rows(docs, near_duplicate_groups(docs, **settings).where("chosen"))
+    return select_rows(docs, near_duplicate_groups(docs, **settings).where("chosen"), "left_semi")
