@@ -126,10 +126,11 @@ def bpe_columns(spark: SparkSession, ranks_path: str) -> tuple[Callable[[Column]
     return lambda text: encode(F.coalesce(text, F.lit(""))), decode
 
 
-def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """doc_id, ids (packed) and decoded (the bytes that the ids stand for) of every row."""
+def encode_documents(docs: DataFrame, ranks_path: str, *carried: str) -> DataFrame:
+    """doc_id, carried columns, ids (packed) and decoded (the bytes that the ids stand for)."""
     encode, decode = bpe_columns(docs.sparkSession, ranks_path)
-    return docs.select("doc_id", encode(F.col("text")).alias("ids")).withColumn("decoded", decode(F.col("ids")))
+    coded = docs.select("doc_id", *carried, encode(F.col("text")).alias("ids"))
+    return coded.withColumn("decoded", decode(F.col("ids")))
 
 
 def document_tokens(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
