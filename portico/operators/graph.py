@@ -1,17 +1,17 @@
-"""Connected components of an edge table, by min-label hooking with pointer jumping.
+"""Connected components of an edge table, by contracting the graph.
 
-A round gives every vertex, and the vertex its label points to, the smallest label seen
-next door, then follows each label to its own label. Rounds run until no label changes;
-their number grows with the logarithm of the longest path. Every round's labels are
-checkpointed in the session's shared checkpoint folder, because the next round reads them
-three times and the plan would otherwise triple each time.
+In every round each vertex moves to its first neighbour in a random but fixed order, and on
+to that one's; edges are redrawn between the places reached, and those that have
+become loops are dropped. The edges shrink from round to round, dense groups at once, and the
+rounds end when none is left. Edges and moves are checkpointed in the session's shared
+checkpoint folder, because each is read more than once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -25,31 +25,27 @@ def connected_components(
     (for example one graph per trial).
     """
     g = list(group)
-    forward = edges.select(*g, "src", "dst").where(F.col("src") != F.col("dst"))
-    links = (
-        forward.unionByName(forward.select(*g, F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .distinct()
-        .checkpoint()
-    )
-    labels = vertices.select(*g, "v", F.col("v").alias("c")).distinct().checkpoint()
-    while True:
-        nearest = (
-            links.join(labels.withColumnRenamed("v", "dst"), [*g, "dst"])
-            .groupBy(*g, F.col("src").alias("v"))
-            .agg(F.min("c").alias("m"))
-        )
-        seen = labels.join(nearest, [*g, "v"], "left")
-        own = seen.select(*g, "v", F.least("c", "m").alias("c"), F.col("c").alias("old"))
-        hooked = seen.where(F.col("m") < F.col("c")).select(
-            *g, F.col("c").alias("v"), F.col("m").alias("c"), F.lit(None).alias("old")
-        )
-        new = own.unionByName(hooked)
-        new = new.groupBy(*g, "v").agg(F.min("c").alias("c"), F.max("old").alias("old"))
-        hop = new.select(*g, F.col("v").alias("c"), F.col("c").alias("next"))
-        new = new.join(hop, [*g, "c"]).select(
-            *g, "v", F.col("next").alias("c"), (F.col("next") != F.col("old")).alias("changed")
-        )
-        new = new.checkpoint()
-        labels = new.drop("changed")
-        if new.where("changed").isEmpty():
-            return labels.withColumnRenamed("c", "component")
+
+    def ordered(v: str) -> Column:
+        return F.struct(F.xxhash64(v).alias("h"), F.col(v).alias("v"))
+
+    def drawn(links: DataFrame) -> DataFrame:
+        ends = links.select(*g, F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        return ends.where("a != b").distinct().checkpoint()
+
+    places = vertices.select(*g, "v").distinct().withColumn("place", ordered("v"))
+    links = drawn(edges.select(*g, ordered("src").alias("a"), ordered("dst").alias("b")))
+    while not links.isEmpty():
+        both = links.unionByName(links.select(*g, F.col("b").alias("a"), F.col("a").alias("b")))
+        moves = both.groupBy(*g, F.col("a").alias("at")).agg(F.min("b").alias("b"))
+        moves = moves.select(*g, "at", F.least("at", "b").alias("to"))
+        onward = moves.select(*g, F.col("at").alias("to"), F.col("to").alias("next"))
+        moves = moves.join(onward, [*g, "to"]).select(*g, "at", F.col("next").alias("to")).checkpoint()
+        for end in ("a", "b"):
+            moved = moves.select(*g, F.col("at").alias(end), F.col("to").alias(f"{end}_to"))
+            links = links.join(moved, [*g, end])
+        links = drawn(links.select(*g, F.col("a_to").alias("a"), F.col("b_to").alias("b")))
+        moved = places.join(moves.withColumnRenamed("at", "place"), [*g, "place"], "left")
+        places = moved.select(*g, "v", F.coalesce("to", "place").alias("place"))
+    names = places.groupBy(*g, "place").agg(F.min("v").alias("component"))
+    return places.join(names, [*g, "place"]).select(*g, "v", "component")
