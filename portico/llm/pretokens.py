@@ -11,7 +11,9 @@ import re
 from collections.abc import Callable, Iterable
 
 #: Chunks remembered by a worker; beyond this number the memory starts anew.
-REMEMBERED = 1_500_000
+REMEMBERED = 600_000
+#: Texts split up at a time, which bounds memory.
+TEXTS = 500
 
 _CUT = re.compile(r" (?=\S)")
 _OTHER = re.compile(r" (?=\s|\Z)")
@@ -26,6 +28,9 @@ class ChunkEncoder:
         self.known: dict[str, bytes] = {}
 
     def __call__(self, texts: list[str]) -> list[bytes]:
+        return [ids for k in range(0, len(texts), TEXTS) for ids in self._encode_some(texts[k : k + TEXTS])]
+
+    def _encode_some(self, texts: list[str]) -> list[bytes]:
         parts = []
         for text in texts:
             # A space that white space or the end follows stays in its chunk.
