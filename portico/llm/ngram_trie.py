@@ -245,7 +245,8 @@ def count_level(texts: DataFrame, trie: Trie) -> DataFrame:
     """(key, n) of the next level's n-grams that occur often enough, over all texts.
 
     A key is a word's hash in the first level, else the context's place and the word's id.
-    N-grams whose context was not kept are left out, as they can't be frequent either.
+    N-grams of which the first or the last part was not kept are left out, as they can't be
+    frequent either.
     """
     level = len(trie.levels)
 
@@ -258,7 +259,8 @@ def count_level(texts: DataFrame, trie: Trie) -> DataFrame:
                 for k in range(1, level):
                     place = trie.follow(k, _previous(place, starts), ids)[0]
                 contexts = _previous(place, starts)
-                keys, n = np.unique((contexts << 32 | ids)[contexts >= 0], return_counts=True)
+                # `place` tells whether the n-gram without its first word was kept.
+                keys, n = np.unique((contexts << 32 | ids)[(contexts >= 0) & (place >= 0)], return_counts=True)
             else:
                 counted = Counter(words)
                 keys, n = _hashes(list(counted)), np.fromiter(counted.values(), np.int64, len(counted))
