@@ -51,3 +51,33 @@ def round_half_even(c: Column, scale: int) -> Column:
 def fractional_days(start: Column, end: Column) -> Column:
     """Days from start to end with their fraction, microsecond exact."""
     return F.timestamp_diff("MICROSECOND", start, end).cast("double") / F.lit(86_400_000_000.0)
+
+
+def moments(value: Column) -> Column:
+    """Aggregate: count, mean and squared deviations of the non-null values, for merging."""
+    low = F.min(value)
+    # Equal values have themselves as mean, free of the rounding of a sum.
+    mean = F.when(low == F.max(value), low).otherwise(F.avg(value))
+    n = F.count(value)
+    return F.struct(n.cast("double").alias("n"), mean.alias("mean"), (F.var_pop(value) * n).alias("m2"))
+
+
+def merged_stddev(parts: Column) -> Column:
+    """Sample deviation of all values behind an array of `moments`; null under two values.
+
+    Parts are merged by the difference of their means, so large steady values lose no digits.
+    """
+
+    def merge(acc: Column, part: Column) -> Column:
+        n = acc["n"] + part["n"]
+        delta = part["mean"] - acc["mean"]
+        mean = acc["mean"] + delta * part["n"] / n
+        return F.struct(
+            n.alias("n"),
+            mean.alias("mean"),
+            (acc["m2"] + part["m2"] + delta * delta * acc["n"] * part["n"] / n).alias("m2"),
+        )
+
+    zero = F.struct(*(F.lit(0.0).alias(c) for c in ("n", "mean", "m2")))
+    filled = F.sort_array(F.filter(parts, lambda p: p["n"] > 0))
+    return F.aggregate(filled, zero, merge, lambda a: F.when(a["n"] > 1, F.sqrt(a["m2"] / (a["n"] - 1))))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from portico.functions.flags import any_flag_equals_one
-from portico.functions.numeric import exact_units, mean_half_even, ratio_half_up, round_half_even
+from portico.functions.numeric import exact_units, mean_half_even, merged_stddev, moments, ratio_half_up, round_half_even
 from portico.schemas import BEHAVIOR_FLAGS, LOG_FAMILIES
 from portico.sources.tables import command_is_open, stack_logs
 
@@ -62,7 +62,7 @@ def daily_profile(logs: dict[str, DataFrame]) -> DataFrame:
             F.count(t).alias("temp_n"),
             F.sum(t).alias("temp_sum"),
             F.sum(exact_units(t)).alias("temp_units"),
-            (F.var_pop(t) * F.count(t)).alias("temp_m2"),
+            moments(t).alias("temp_moments"),
             F.count_if(F.col("sensor_hit")).alias("sensor_rows"),
         )
     )
@@ -90,23 +90,20 @@ def door_cycle_rollup(daily: DataFrame) -> DataFrame:
 def door_profile(daily: DataFrame) -> DataFrame:
     """Door-level counts and temperature mean / sample deviation merged from the days.
 
-    The deviation combines per-day second moments (Chan et al.): M2 = sum(M2_d) +
-    sum(S_d^2 / n_d) - S^2 / n, which needs no second pass over the rows.
+    The deviation merges the days' moments, which needs no second pass over the rows.
     """
-    n_d, s_d = F.col("temp_n"), F.col("temp_sum")
     prof = daily.groupBy("log_family", "door_id").agg(
         F.sum("cycles").alias("total_cycles"),
         F.count(F.lit(1)).alias("active_days"),
         F.max("cycles").alias("peak_cycles"),
         F.sum("rows").alias("total_rows"),
         F.sum("sensor_rows").alias("sensor_rows"),
-        F.sum(n_d).alias("temp_n"),
-        F.sum(s_d).alias("temp_sum"),
+        F.sum("temp_n").alias("temp_n"),
+        F.sum("temp_sum").alias("temp_sum"),
         F.sum("temp_units").alias("temp_units"),
-        F.sum(F.col("temp_m2") + F.when(n_d > 0, s_d * s_d / n_d).otherwise(0.0)).alias("_q"),
+        F.collect_list("temp_moments").alias("temp_moments"),
     )
     n, s = F.col("temp_n"), F.col("temp_sum")
-    m2 = F.greatest(F.col("_q") - F.when(n > 0, s * s / n), F.lit(0.0))
     return prof.select(
         "log_family",
         "door_id",
@@ -118,7 +115,7 @@ def door_profile(daily: DataFrame) -> DataFrame:
         "temp_n",
         "temp_units",
         F.when(n > 0, s / n).alias("temp_mean"),
-        F.when(n > 1, F.sqrt(m2 / (n - 1))).alias("temp_stddev"),
+        merged_stddev(F.col("temp_moments")).alias("temp_stddev"),
     )
 
 

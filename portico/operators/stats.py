@@ -23,7 +23,7 @@ def _kth_smallest(values: DataFrame, k: int, bins: int, collect_limit: int) -> f
     """Value of 0-based rank k in column `v` (non-null, non-NaN), exactly."""
     stats = values.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).first()
     lo, hi, below = stats["lo"], stats["hi"], 0
-    for _ in range(64):
+    while True:
         if lo == hi:
             return float(lo)
         rng = values.where((F.col("v") >= lo) & (F.col("v") <= hi))
@@ -46,7 +46,6 @@ def _kth_smallest(values: DataFrame, k: int, bins: int, collect_limit: int) -> f
             acc += row["n"]
         else:
             raise RuntimeError("rank outside the data")
-    return float(lo)
 
 
 def exact_quantile(
@@ -123,18 +122,5 @@ def average_rank(df: DataFrame, score: str, out: str = "rank") -> DataFrame:
 def exact_quantiles(
     df: DataFrame, cols: list[str], q: float, *, bins: int = 2048, collect_limit: int = 4096
 ) -> dict[str, float | None]:
-    """exact_quantile for several columns: when the table has at most `collect_limit`
-    rows, one job gathers them (a bounded slice) and numpy interpolates each column;
-    larger tables narrow each column separately."""
-    import numpy as np
-
-    n = df.count()
-    if n > collect_limit:
-        return {c: exact_quantile(df, c, q, bins=bins, collect_limit=collect_limit) for c in cols}
-    rows = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).collect()
-    out: dict[str, float | None] = {}
-    for i, c in enumerate(cols):
-        vals = np.array([r[i] for r in rows if r[i] is not None], dtype=float)
-        vals = vals[~np.isnan(vals)]
-        out[c] = float(np.quantile(vals, q)) if len(vals) else None
-    return out
+    """exact_quantile for several columns."""
+    return {c: exact_quantile(df, c, q, bins=bins, collect_limit=collect_limit) for c in cols}

@@ -7,6 +7,7 @@ other functions expose the cleaned tables and the quality reports on their own.
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -122,6 +123,8 @@ def maintenance_csv_roundtrip(spark: SparkSession, root: str, warehouse: str | N
 
 # ------------------------------------------------------------------------- ingest job
 
+log = logging.getLogger(__name__)
+
 INGEST_STATUS_SCHEMA = StructType(
     [
         StructField("table_name", StringType()),
@@ -135,7 +138,9 @@ INGEST_STATUS_SCHEMA = StructType(
 )
 
 
-def ingest_table(spark: SparkSession, root: str, wh: Warehouse, name: str) -> tuple:
+def ingest_table(
+    spark: SparkSession, root: str, wh: Warehouse, name: str, reload: bool = False
+) -> tuple:
     """Load one raw table; returns its status row.
 
     One aggregate over the raw rows counts empty rows and rows missing a required
@@ -144,7 +149,7 @@ def ingest_table(spark: SparkSession, root: str, wh: Warehouse, name: str) -> tu
     the cleaned rows.
     """
     raw = read_raw(spark, root, name)
-    if wh.exists(name):
+    if wh.exists(name) and not reload:
         stored = wh.read(name).count()
         return (name, None, None, None, None, stored, "skipped")
     empty = all_null(raw)
@@ -163,13 +168,12 @@ def ingest_table(spark: SparkSession, root: str, wh: Warehouse, name: str) -> tu
     rows_read, empty_n, kept_n = counts["n"], counts["empty"], counts["ok"]
     key = KEYS.get(name)
     out = kept.distinct() if key else kept
+    cleaned_n = out.count() if key else kept_n
     try:
-        stored = wh.replace(out, name, key=key)
-        status = "loaded"
-    except KeyViolation:
-        stored, status = None, "failed"
-    written = stored.count() if stored is not None else 0
-    cleaned_n = (out.count() if status == "failed" else written) if key else kept_n
+        written, status = wh.replace(out, name, key=key).count(), "loaded"
+    except KeyViolation as error:
+        log.error("%s", error)
+        written, status = 0, "failed"
     if status == "loaded" and written != cleaned_n:
         raise RuntimeError(f"{name}: wrote {written} rows, cleaning gave {cleaned_n}")
     return (
@@ -184,15 +188,20 @@ def ingest_table(spark: SparkSession, root: str, wh: Warehouse, name: str) -> tu
 
 
 def ingest_raw_tables(
-    spark: SparkSession, root: str, warehouse: str | None = None, parallel_tables: int = 4
+    spark: SparkSession, root: str, warehouse: str | None = None, parallel_tables: int = 4, reload: bool = False
 ) -> DataFrame:
-    """Load every raw door table; one status row per table."""
+    """Load every raw door table; one status row per table.
+
+    A table that is already in the warehouse is skipped, or replaced with `reload`.
+    """
     wh = Warehouse(spark, warehouse or default_warehouse(spark, "ingest"))
 
     def load(name: str) -> tuple:
         try:
-            return ingest_table(spark, root, wh, name)
-        except KeyViolation:
+            return ingest_table(spark, root, wh, name, reload)
+        except Exception:
+            # Whatever is wrong with one table must not keep the others from loading.
+            log.exception("table %s was not loaded", name)
             return (name, None, None, None, None, 0, "failed")
 
     # Tables are independent jobs; running a few at once keeps the cluster busy while

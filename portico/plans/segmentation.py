@@ -153,7 +153,7 @@ def _text_labels(metrics: DataFrame, column: str) -> DataFrame:
 
 COMPARISON_SCHEMA = StructType(
     [
-        StructField("labeling", StringType()),
+        StructField("labelling", StringType()),
         StructField("points", LongType()),
         StructField("clusters", LongType()),
         StructField("silhouette", DoubleType()),

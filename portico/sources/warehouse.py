@@ -1,8 +1,9 @@
-"""A folder of Parquet result tables with a staged replace.
+"""A folder of Parquet result tables whose versions replace each other safely.
 
-`replace` writes the new version to a staging folder first, so a failed job never
-leaves a half-written table, then overwrites the target from the finished stage and
-removes the stage it created. Key checks run before anything is written.
+Every version of a table is written to a folder of its own. Only when it is complete, and its
+key checked, is it published, by creating one small marker file; the latest marker names the
+current version. A write that fails at any step leaves the old version current and readable,
+and jobs that still read an old version keep their files. Old versions are not deleted here.
 """
 
 from __future__ import annotations
@@ -13,6 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Ends the name of a published version's marker file.
+MARKER = ".current"
+
+
 class KeyViolation(ValueError):
     """Raised when a table would be written with a repeated or null key."""
 
@@ -31,17 +36,28 @@ class Warehouse:
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         return hpath.getFileSystem(conf), hpath
 
+    def _current(self, name: str) -> str | None:
+        """The folder of the latest published version."""
+        fs, p = self._fs(self.path(name))
+        if not fs.exists(p):
+            return None
+        names = [f.getPath().getName() for f in fs.listStatus(p)]
+        marked = [n.removesuffix(MARKER) for n in names if n.endswith(MARKER)]
+        return f"{self.path(name)}/{max(marked)}" if marked else None
+
     def exists(self, name: str) -> bool:
-        fs, p = self._fs(self.path(name) + "/_SUCCESS")
-        return bool(fs.exists(p))
+        return self._current(name) is not None
 
     def has_folder(self, name: str) -> bool:
-        """True when the table folder exists (dynamic partition writes leave no marker)."""
+        """Whether a table folder exists that a stream writes to directly."""
         fs, p = self._fs(self.path(name))
         return bool(fs.exists(p))
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        current = self._current(name)
+        if current is None:
+            raise FileNotFoundError(f"no table {name} in {self.root}")
+        return self.spark.read.parquet(current)
 
     def _remove_own(self, path: str) -> None:
         fs, p = self._fs(path)
@@ -56,39 +72,31 @@ class Warehouse:
         key: Sequence[str] | None = None,
         partition_by: Sequence[str] | None = None,
     ) -> DataFrame:
-        """Replace table `name` with `df` and return the stored table.
+        """Publish `df` as the new version of table `name` and return the stored table.
 
-        With `key`, the staged rows are checked before the target is touched, so a
-        KeyViolation leaves the old table in place. A new table is moved into place
-        by renaming the stage (one write); an existing one is overwritten from the
-        finished stage, never while the new rows are still being computed.
+        With `key`, the written rows are checked before they are published, so a
+        KeyViolation leaves the old version in place.
         """
-        stage = f"{self.path(name)}.__stage_{uuid.uuid4().hex}"
+        last = self._current(name)
+        number = int(last.rsplit("/", 1)[1].split("-")[0]) + 1 if last else 1
+        version = f"{self.path(name)}/{number:08d}-{uuid.uuid4().hex}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(stage)
         try:
-            staged = self.spark.read.parquet(stage)
+            writer.parquet(version)
             if key:
-                check_unique_key(staged, key, name)
-            if not self.has_folder(name):
-                fs, src = self._fs(stage)
-                _, dst = self._fs(self.path(name))
-                fs.mkdirs(dst.getParent())
-                if fs.rename(src, dst):
-                    return self.read(name)
-            out = staged.write.mode("overwrite")
-            if partition_by:
-                out = out.partitionBy(*partition_by)
-            out.parquet(self.path(name))
-        finally:
-            self._remove_own(stage)
-        return self.read(name)
-
-    def append(self, df: DataFrame, name: str) -> DataFrame:
-        df.write.mode("append").parquet(self.path(name))
-        return self.read(name)
+                check_unique_key(self.spark.read.parquet(version), key, name)
+            self._publish(version)
+        except BaseException:
+            self._remove_own(version)
+            raise
+        return self.spark.read.parquet(version)
+
+    def _publish(self, version: str) -> None:
+        fs, marker = self._fs(version + MARKER)
+        if not fs.createNewFile(marker):
+            raise FileExistsError(version)
 
     def stage(self, df: DataFrame, name: str) -> tuple[str, DataFrame]:
         """Write a staging table owned by this run; returns its path and contents."""

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 from collections.abc import Sequence
 
@@ -18,19 +17,6 @@ from portico.sources.tables import command_is_open, read_raw, read_raw_stream
 from portico.sources.warehouse import Warehouse
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_EPOCH = dt.datetime(1970, 1, 1)
-
-
-def event_time(c: str = "timestamp"):
-    """The wall-clock (time-zone-less) reading time as an instant read as UTC, which
-    watermarks and windows require; independent of the session time zone."""
-    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), F.col(c))
-    return F.timestamp_micros(micros)
-
-
-def wall_clock(c):
-    """Inverse of event_time: back to a time-zone-less timestamp."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(c), F.lit(_EPOCH).cast("timestamp_ntz"))
 
 
 def _use_rocksdb(spark: SparkSession) -> None:
@@ -110,6 +96,11 @@ def upsert_partitions(
         updates.unpersist()
 
 
+def write_batch(wh: Warehouse, table: str, rows: DataFrame, batch_id: int) -> None:
+    """Store a micro-batch's rows under its id, so a replayed batch overwrites itself."""
+    rows.write.mode("overwrite").parquet(f"{wh.path(table)}/batch={batch_id}")
+
+
 def _run(query_builder, checkpoint: str, continuous: bool):
     writer = query_builder.option("checkpointLocation", checkpoint)
     if continuous:
@@ -147,7 +138,7 @@ def streaming_daily_door_cycles(
     q = _run(agg.writeStream.outputMode("update").foreachBatch(sink), wh.path(f"_checkpoints/{table}"), continuous)
     if continuous:
         return q
-    return wh.read(table).select("log_family", "door_id", "day", "rows", "cycles")
+    return spark.read.parquet(wh.path(table)).select("log_family", "door_id", "day", "rows", "cycles")
 
 
 def streaming_door_health(
@@ -185,11 +176,30 @@ def streaming_door_health(
     q = _run(agg.writeStream.outputMode("update").foreachBatch(sink), wh.path(f"_checkpoints/{table}"), continuous)
     if continuous:
         return q
-    return wh.read(table).select(
+    return spark.read.parquet(wh.path(table)).select(
         "door_id", "readings", "avg_motor_temp", "max_motor_temp", "emergency_stops", "sensor_rows", "last_seen"
     )
 
 
+def hourly_load(parts: DataFrame) -> DataFrame:
+    """Sum the batches' partial counts to one row per door and window."""
+    hour = F.expr("INTERVAL 1 HOUR")
+    total = parts.groupBy("door_id", "window_start").agg(
+        F.sum("readings").alias("readings"),
+        F.sum("openings").alias("openings"),
+        F.max("max_motor_temp").alias("max_motor_temp"),
+    )
+    end = (F.col("window_start") + hour).alias("window_end")
+    return total.select("door_id", "window_start", end, "readings", "openings", "max_motor_temp")
+
+
+def closed_windows(parts: DataFrame, lateness: str = "3 days") -> DataFrame:
+    """The windows that ended at least `lateness` before the latest one began."""
+    latest = parts.agg(F.max("window_start")).first()[0]
+    done = F.col("window_end") + F.expr(f"INTERVAL {lateness}") <= F.lit(latest).cast("timestamp_ntz")
+    return hourly_load(parts).where(done)
+
+
 def streaming_hourly_door_load(
     spark: SparkSession,
     root: str,
@@ -197,44 +207,27 @@ def streaming_hourly_door_load(
     *,
     continuous: bool = False,
     max_files: int | None = None,
-    lateness: str = "3 days",
 ) -> DataFrame:
     """Readings, openings and peak temperature per door and event-time hour.
 
-    A watermark three days behind the latest event time closes windows and bounds the
-    state; each window's row is upserted as it changes, and is final once closed.
+    Each micro-batch is counted alone and its counts stored under the batch's id; a window is
+    the sum of its batches. No state is kept between batches and no row is too late to count:
+    a late row corrects its window. `closed_windows` gives those that have settled.
     """
-    _use_rocksdb(spark)
     wh = Warehouse(spark, warehouse or default_warehouse(spark, "stream-hourly"))
     table = "hourly_door_load"
     rows = log_stream(spark, root, ["motor_command", "motor_temperature"], max_files)
-    agg = (
-        rows.withColumn("_et", event_time())
-        .withWatermark("_et", lateness)
-        .groupBy("door_id", F.window("_et", "1 hour"))
-        .agg(
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("door_id", F.date_trunc("hour", "timestamp").cast("timestamp_ntz").alias("window_start")).agg(
             F.count(F.lit(1)).alias("readings"),
             F.count_if(command_is_open()).alias("openings"),
             F.max("motor_temperature").alias("max_motor_temp"),
         )
-        .select(
-            "door_id",
-            wall_clock(F.col("window.start")).alias("window_start"),
-            wall_clock(F.col("window.end")).alias("window_end"),
-            "readings",
-            "openings",
-            "max_motor_temp",
-        )
-    )
+        write_batch(wh, table, counts, batch_id)
 
-    def sink(batch: DataFrame, _batch_id: int) -> None:
-        b = batch.withColumn("day", F.to_date("window_start"))
-        upsert_partitions(wh, table, b, ["door_id", "window_start"], "day")
-
-    q = _run(agg.writeStream.outputMode("update").foreachBatch(sink), wh.path(f"_checkpoints/{table}"), continuous)
-    if continuous:
-        return q
-    return wh.read(table).select("door_id", "window_start", "window_end", "readings", "openings", "max_motor_temp")
+    q = _run(rows.writeStream.foreachBatch(sink), wh.path(f"_checkpoints/{table}"), continuous)
+    return q if continuous else hourly_load(spark.read.parquet(wh.path(table)))
 
 
 def streaming_incident_enrichment(
@@ -244,15 +237,12 @@ def streaming_incident_enrichment(
     *,
     continuous: bool = False,
     max_files: int | None = None,
-    dedup_horizon: str = "7 days",
 ) -> DataFrame:
     """Incidents enriched with registry context and alert severity, each id once.
 
-    Repeated deliveries are dropped by (incident_id, timestamp) under a watermark, which
-    keeps the set of remembered ids bounded; results go to Spark's exactly-once
-    Parquet file sink.
+    A micro-batch drops its own repeats and the ids that earlier batches stored, however long
+    ago, and is stored under its id, so a replayed batch gives the same rows.
     """
-    _use_rocksdb(spark)
     wh = Warehouse(spark, warehouse or default_warehouse(spark, "stream-incidents"))
     table = "enriched_incidents"
     inc = read_raw_stream(spark, root, "incident_events", max_files)
@@ -264,44 +254,27 @@ def streaming_incident_enrichment(
         strip_ws("door_id").alias("door_id"),
         strip_ws("alert_type_id").alias("alert_type_id"),
     )
-    unique = (
-        inc.withColumn("_et", event_time())
-        .withWatermark("_et", dedup_horizon)
-        .dropDuplicates(["incident_id", "_et"])
-        .drop("_et")
-    )
     reg = read_raw(spark, root, "doors_registry").select(
         strip_ws("door_id").alias("door_id"),
         strip_ws("installation_environment").alias("installation_environment"),
         strip_ws("customer_type").alias("customer_type"),
         strip_ws("context_criticality_id").alias("context_criticality_id"),
     )
-    alerts = F.broadcast(
-        read_raw(spark, root, "alert_types").select(
-            strip_ws("alert_type_id").alias("alert_type_id"),
-            strip_ws("alert_type").alias("alert_type"),
-            strip_ws("technical_severity").alias("technical_severity"),
-            F.lower(strip_ws("safety_related")).alias("safety_related"),
-        )
-    )
-    out = (
-        unique.join(alerts, "alert_type_id", "left")
-        .join(reg, "door_id", "left")
-        .select(
-            "incident_id",
-            "timestamp",
-            "door_id",
-            "alert_type_id",
-            "alert_type",
-            "technical_severity",
-            "safety_related",
-            "installation_environment",
-            "customer_type",
-            "context_criticality_id",
-        )
+    alerts = read_raw(spark, root, "alert_types").select(
+        strip_ws("alert_type_id").alias("alert_type_id"),
+        strip_ws("alert_type").alias("alert_type"),
+        strip_ws("technical_severity").alias("technical_severity"),
+        F.lower(strip_ws("safety_related")).alias("safety_related"),
     )
-    builder = out.writeStream.outputMode("append").format("parquet").option("path", wh.path(table))
-    q = _run(builder, wh.path(f"_checkpoints/{table}"), continuous)
-    if continuous:
-        return q
-    return spark.read.parquet(wh.path(table))
+    columns = ["incident_id", "timestamp", "door_id", *alerts.columns, *reg.columns[1:]]
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        new = batch.dropDuplicates(["incident_id"])
+        if batch_id and wh.has_folder(table):
+            stored = spark.read.parquet(wh.path(table)).where(F.col("batch") < batch_id)
+            new = new.join(stored.select("incident_id"), "incident_id", "left_anti")
+        enriched = new.join(alerts, "alert_type_id", "left").join(reg, "door_id", "left")
+        write_batch(wh, table, enriched.select(*columns), batch_id)
+
+    q = _run(inc.writeStream.foreachBatch(sink), wh.path(f"_checkpoints/{table}"), continuous)
+    return q if continuous else spark.read.parquet(wh.path(table)).select(*columns)

@@ -1,5 +1,7 @@
 import pytest
 
+from pathlib import Path
+
 from portico.plans import ingest as job
 from tests.compare import assert_matches
 
@@ -36,9 +38,7 @@ def test_csv_roundtrip_loses_nothing(spark, sf001, scratch_dir):
 def test_clean_logs_written_by_day(spark, sf001, scratch_dir):
     got = job.clean_operations_logs(spark, sf001, warehouse=scratch_dir)
     assert_matches(got, sf001, job.CLEAN_OPERATIONS_LOGS_SQL)
-    import os
-
-    parts = [d for d in os.listdir(f"{scratch_dir}/{job.TELEMETRY_TABLE}") if d.startswith("day=")]
+    parts = list(Path(scratch_dir, job.TELEMETRY_TABLE).glob("*/day=*"))
     assert len(parts) > 100
 
 

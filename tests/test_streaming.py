@@ -1,5 +1,7 @@
 import shutil
 
+import pyarrow.parquet as pq
+
 from portico.plans import behavior
 from portico.streaming import jobs
 from tests.compare import assert_matches, duck
@@ -63,6 +65,30 @@ def test_incident_enrichment_once_per_id(spark, sf001, scratch_dir):
     assert again.count() == len(ids)
 
 
+def test_files_in_any_order_give_the_same_rows(spark, tmp_path, sf0001):
+    """One file per batch, the latest readings first, and a restart in between."""
+    names = ("pedestrian_operations_log", "industrial_operations_log", "garage_operations_log", "incident_events")
+    for name in ("doors_registry", "alert_types"):
+        shutil.copy(f"{sf0001}/{name}.parquet", tmp_path)
+    late = {}
+    for name in names:
+        rows = pq.read_table(f"{sf0001}/{name}.parquet").sort_by([("timestamp", "descending")])
+        folder = tmp_path / f"{name}.parquet"
+        folder.mkdir()
+        half = len(rows) // 2
+        pq.write_table(rows[:half], folder / "part-0.parquet")
+        late[folder / "part-1.parquet"] = rows[half:]
+    wh = str(tmp_path / "wh")
+    for job in (jobs.streaming_hourly_door_load, jobs.streaming_incident_enrichment):
+        job(spark, str(tmp_path), warehouse=wh, max_files=1)
+    for path, rows in late.items():
+        pq.write_table(rows, path)
+    for job in (jobs.streaming_hourly_door_load, jobs.streaming_incident_enrichment):
+        got = job(spark, str(tmp_path), warehouse=wh, max_files=1)
+        whole = job(spark, sf0001, warehouse=str(tmp_path / f"whole-{job.__name__}"))
+        assert sorted(map(str, got.collect())) == sorted(map(str, whole.collect()))
+
+
 def test_stream_resumes_over_arriving_files(spark, tmp_path, sf001):
     # Copy the logs as a folder of parts and let the stream pick them up two at a time.
     src = tmp_path / "src"
