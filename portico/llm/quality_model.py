@@ -92,7 +92,7 @@ def fit(rows: np.ndarray, labels: np.ndarray) -> BoostedTrees:
     inner, n_features = 2**DEPTH - 1, rows.shape[1]
     share = labels.mean() if len(labels) else 0.5
     empty = np.zeros((0, inner))
-    if not 0 < share < 1:
+    if not len(labels) or not 0 < share < 1:
         prior = 0.0 if not len(labels) else np.log((share + 1e-3) / (1 - share + 1e-3))
         return BoostedTrees(prior, empty.astype(int), empty, np.zeros((0, inner + 1)))
     edges = np.quantile(rows, np.linspace(0, 1, BINS + 1)[1:-1], axis=0).T
