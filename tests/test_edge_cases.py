@@ -117,7 +117,7 @@ def test_single_value_category_encodes(spark):
 
 
 def test_duplicate_metrics_leave_old_table(spark, scratch_dir, tmp_path):
-    from portico.sources.warehouse import KeyViolation
+    from portico.sources.warehouse import KeyViolation, Warehouse
 
     ok = [{"timestamp": D1, "door_id": "P-1", "motor_command": "open"}]
     root_ok = make_root(spark, str(tmp_path / "ok"), {"pedestrian_operations_log": ok})
@@ -126,5 +126,5 @@ def test_duplicate_metrics_leave_old_table(spark, scratch_dir, tmp_path):
     root_bad = make_root(spark, str(tmp_path / "bad"), both)
     with pytest.raises(KeyViolation):
         behavior.door_behavior_metrics(spark, root_bad, warehouse=scratch_dir)
-    kept = spark.read.parquet(f"{scratch_dir}/{behavior.BEHAVIOR_TABLE}").collect()
+    kept = Warehouse(spark, scratch_dir).read(behavior.BEHAVIOR_TABLE).collect()
     assert kept == first
