@@ -1,7 +1,7 @@
 """Column expressions shared by the operators; all of them stay JVM-side."""
 
 from portico.functions.text import clean_text, is_blank, nan_text_to_null, strip_ws
-from portico.functions.flags import any_flag_equals_one, any_flag_nonzero, to_flag
+from portico.functions.flags import any_flag_equals_one, any_flag_nonzero
 from portico.functions.numeric import (
     fractional_days,
     nan_to_null,
@@ -17,7 +17,6 @@ __all__ = [
     "strip_ws",
     "any_flag_equals_one",
     "any_flag_nonzero",
-    "to_flag",
     "fractional_days",
     "nan_to_null",
     "ratio_half_up",

@@ -26,8 +26,3 @@ def any_flag_nonzero(flags: Sequence[str]) -> Column:
     for f in flags:
         out = out | F.coalesce(F.col(f) != 0, F.lit(False))
     return out
-
-
-def to_flag(c: Column) -> Column:
-    """0/1 integer from a truthy column; null counts as 0."""
-    return F.coalesce(c.cast("boolean"), F.lit(False)).cast("int")

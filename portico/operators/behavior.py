@@ -162,11 +162,6 @@ def behavior_metrics(logs: dict[str, DataFrame], registry: DataFrame) -> DataFra
     return metrics.join(reg, "door_id", "left")
 
 
-def logged_door_ids(logs: dict[str, DataFrame]) -> DataFrame:
-    """Distinct stripped door ids with a timestamp, across the three logs."""
-    return stack_logs(logs, []).select("door_id").distinct()
-
-
 def behavior_metrics_quality(metrics: DataFrame, registry: DataFrame) -> DataFrame:
     spark = metrics.sparkSession
     metrics = metrics.persist()

@@ -1,8 +1,7 @@
 """Joins of door facts to the registry and the fixed-size lookups.
 
-The lookups (criticality, alert types) have a fixed row count, so broadcasting them is
-safe at any scale. The registry grows with the fleet and is left to the planner, which
-broadcasts it only while its measured size is under the broadcast threshold.
+How to join is left to the planner, which broadcasts a table only while its measured size is
+under the broadcast threshold.
 """
 
 from __future__ import annotations
@@ -32,12 +31,10 @@ def registry_type_pivot(registry: DataFrame) -> DataFrame:
 
 def door_context_trace(pedestrian: DataFrame, registry: DataFrame, criticality: DataFrame) -> DataFrame:
     """Pedestrian readings with environment, criticality and service level (name join)."""
-    ctx = F.broadcast(
-        criticality.select(
-            strip_ws("environment_type").alias("installation_environment"),
-            strip_ws("criticality_level").alias("criticality_level"),
-            strip_ws("sla_category").alias("sla_category"),
-        )
+    ctx = criticality.select(
+        strip_ws("environment_type").alias("installation_environment"),
+        strip_ws("criticality_level").alias("criticality_level"),
+        strip_ws("sla_category").alias("sla_category"),
     )
     doors = registry.select(
         strip_ws("door_id").alias("door_id"),
@@ -55,13 +52,11 @@ def door_context_trace(pedestrian: DataFrame, registry: DataFrame, criticality:
 
 def door_context_by_id(registry: DataFrame, criticality: DataFrame) -> DataFrame:
     """Every registered door with its criticality through the criticality id."""
-    ctx = F.broadcast(
-        criticality.select(
-            strip_ws("context_criticality_id").alias("_cid"),
-            strip_ws("environment_type").alias("environment_type"),
-            strip_ws("criticality_level").alias("criticality_level"),
-            strip_ws("sla_category").alias("sla_category"),
-        )
+    ctx = criticality.select(
+        strip_ws("context_criticality_id").alias("_cid"),
+        strip_ws("environment_type").alias("environment_type"),
+        strip_ws("criticality_level").alias("criticality_level"),
+        strip_ws("sla_category").alias("sla_category"),
     )
     reg = registry.select(
         "door_id",
@@ -89,12 +84,10 @@ def incidents_by_alert_type(incidents: DataFrame, alert_types: DataFrame) -> Dat
         F.count_distinct("incident_id").alias("incidents"),
         F.count_distinct("door_id").alias("doors"),
     )
-    at = F.broadcast(
-        alert_types.select(
-            strip_ws("alert_type_id").alias("alert_type_id"),
-            strip_ws("alert_type").alias("alert_type"),
-            strip_ws("technical_severity").alias("technical_severity"),
-        )
+    at = alert_types.select(
+        strip_ws("alert_type_id").alias("alert_type_id"),
+        strip_ws("alert_type").alias("alert_type"),
+        strip_ws("technical_severity").alias("technical_severity"),
     )
     return per.join(at, "alert_type_id", "left").select(
         "alert_type_id", "alert_type", "technical_severity", "incidents", "doors"

@@ -25,15 +25,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make DataFrame.checkpoint() use the session's configured folder."""
-    root = checkpoint_root(spark)
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(root)
-    return root
-
-
 def default_warehouse(spark: SparkSession, job: str) -> str:
     """A new folder for one run of `job` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/portico/{job}-{uuid.uuid4().hex[:12]}"

@@ -46,7 +46,9 @@ def clean_operations_logs_frame(spark: SparkSession, root: str) -> DataFrame:
 def clean_operations_logs(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Stacked, cleaned telemetry, stored partitioned by calendar day."""
     wh = Warehouse(spark, warehouse or default_warehouse(spark, "telemetry"))
-    df = clean_operations_logs_frame(spark, root).withColumn("day", F.to_date("timestamp"))
+    # Rows of a day go to one task, or to several of bounded size, instead of each task writing
+    # a small file for every day.
+    df = clean_operations_logs_frame(spark, root).withColumn("day", F.to_date("timestamp")).hint("rebalance", "day")
     stored = wh.replace(df, TELEMETRY_TABLE, partition_by=["day"])
     return stored.select(*[c for c, _ in TELEMETRY_COLUMNS])
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -136,9 +138,9 @@ def door_silhouette_values(spark: SparkSession, root: str) -> DataFrame:
     codes = typed.select("door_type").distinct().select(
         "door_type", (F.dense_rank().over(Window.orderBy("door_type")) - 1).alias("label")
     )
-    labels = typed.join(F.broadcast(codes), "door_type").select(F.lit("door_type").alias("labeling"), "door_id", "label")
+    labels = typed.join(codes, "door_type").select(F.lit("door_type").alias("labeling"), "door_id", "label")
     vals = silhouette_values(z, labels, Z)
-    return vals.join(F.broadcast(codes), "label").select(
+    return vals.join(codes, "label").select(
         "door_id", F.col("door_type").alias("label"), "silhouette"
     )
 
@@ -148,9 +150,12 @@ def _text_labels(metrics: DataFrame, column: str) -> DataFrame:
     codes = have.select(column).distinct().select(
         column, (F.dense_rank().over(Window.orderBy(column)) - 1).alias("label")
     )
-    return have.join(F.broadcast(codes), column).select(F.lit(column).alias("labeling"), "door_id", "label")
+    return have.join(codes, column).select(F.lit(column).alias("labeling"), "door_id", "label")
 
 
+#: Holds how the best model of each search compares.
+MODELS_TABLE = "cluster_models"
+
 COMPARISON_SCHEMA = StructType(
     [
         StructField("labelling", StringType()),
@@ -164,28 +169,27 @@ COMPARISON_SCHEMA = StructType(
 )
 
 
-def compare_labelings(spark: SparkSession, z: DataFrame, labels: DataFrame) -> DataFrame:
-    """Cluster count, silhouette, Davies-Bouldin and Calinski-Harabasz per labelling."""
+def compare_labelings(spark: SparkSession, z: DataFrame, labels: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Cluster count, silhouette, Davies-Bouldin and Calinski-Harabasz of the named labellings.
+
+    The indices are null under two clusters or four points, also where nothing is labelled. Of
+    labellings with the same silhouette the first named is the best.
+    """
     labels = labels.persist()
-    counts = {
-        r["labeling"]: (r["points"], r["clusters"])
-        for r in labels.groupBy("labeling")
-        .agg(F.count(F.lit(1)).alias("points"), F.count_distinct("label").alias("clusters"))
-        .collect()
-    }
+    shapes = labels.groupBy("labeling").agg(F.count("*").alias("points"), F.count_distinct("label").alias("clusters"))
+    counts = {r["labeling"]: (r["points"], r["clusters"]) for r in shapes.collect()}
     sil = {r["labeling"]: r["silhouette"] for r in mean_silhouette(silhouette_values(z, labels, Z)).collect()}
     other = davies_bouldin_calinski(z, labels, Z)
-    rows = []
-    for nm in sorted(counts):
-        pts, k = counts[nm]
-        ok = k >= 2 and pts >= 4
-        dbi, ch = other.get(nm, (None, None))
-        rows.append([nm, pts, k, sil.get(nm) if ok else None, dbi if ok else None, ch if ok else None, False])
-    scored = [r for r in rows if r[3] is not None]
-    if scored:
-        best = max(scored, key=lambda r: (r[3], [-ord(ch) for ch in r[0]]))
-        best[6] = True
-    return spark.createDataFrame([tuple(r) for r in rows], COMPARISON_SCHEMA)
+    labels.unpersist()
+    indices = {}
+    for name in names:
+        points, clusters = counts.get(name, (0, 0))
+        known = clusters >= 2 and points >= 4
+        indices[name] = (points, clusters, *((sil[name], *other[name]) if known else (None, None, None)))
+    scored = [name for name in names if indices[name][2] is not None]
+    # Sums in another order differ in the last digits, which must not decide between equals.
+    best = max(scored, key=lambda name: round(indices[name][2], 12), default=None)
+    return spark.createDataFrame([(name, *indices[name], name == best) for name in names], COMPARISON_SCHEMA)
 
 
 def cluster_index_comparison(spark: SparkSession, root: str) -> DataFrame:
@@ -195,10 +199,10 @@ def cluster_index_comparison(spark: SparkSession, root: str) -> DataFrame:
     seg = dbscan_from_features(z).where(F.col("cluster") >= 0)
     labels = (
         _text_labels(metrics, "door_type")
-        .unionByName(_text_labels(metrics, "installation_environment" if "installation_environment" in metrics.columns else "environment"))
+        .unionByName(_text_labels(metrics, "environment"))
         .unionByName(seg.select(F.lit("dbscan").alias("labeling"), "door_id", F.col("cluster").alias("label")))
     )
-    return compare_labelings(spark, z, labels)
+    return compare_labelings(spark, z, labels, ["dbscan", "door_type", "environment"])
 
 
 # ------------------------------------------------------------------------------ searches
@@ -365,6 +369,28 @@ def cluster_search_trials(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, TRIALS_SCHEMA)
 
 
+def compare_models(z: DataFrame, results: dict[str, SearchResult]) -> DataFrame:
+    """The best model of each search: doors, noise, clusters and quality indices."""
+    models = [res.best_labels().select(F.lit(name).alias("labeling"), "door_id", "label") for name, res in results.items()]
+    compared = compare_labelings(z.sparkSession, z, reduce(DataFrame.unionByName, models).where("label >= 0"), list(results))
+    doors = F.lit(z.count())
+    return compared.select(
+        F.col("labelling").alias("algorithm"),
+        doors.cast("long").alias("doors"),
+        (doors - F.col("points")).cast("long").alias("noise_doors"),
+        *("clusters", "silhouette", "davies_bouldin", "calinski_harabasz", "is_best"),
+    )
+
+
+def best_cluster_models(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Search each clustering family and store how their best models compare."""
+    wh = Warehouse(spark, warehouse or default_warehouse(spark, "models"))
+    z = standardized_behavior_features(spark, root).persist()
+    stored = wh.replace(compare_models(z, run_searches(z)), MODELS_TABLE)
+    z.unpersist()
+    return stored
+
+
 def segment_doors(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Search, compare the best models, and store the best mixture labels as cluster_gmm."""
     wh = Warehouse(spark, warehouse or default_warehouse(spark, "segments"))
@@ -374,16 +400,7 @@ def segment_doors(spark: SparkSession, root: str, warehouse: str | None = None)
     metrics = stored.drop("cluster_gmm") if "cluster_gmm" in stored.columns else stored
     z = standardized_from_metrics(metrics).persist()
     results = run_searches(z)
-    best = [
-        res.best_labels().select(F.lit(name).alias("labeling"), "door_id", "label")
-        for name, res in results.items()
-        if res.best >= 0
-    ]
-    if best:
-        allb = best[0]
-        for b in best[1:]:
-            allb = allb.unionByName(b)
-        compare_labelings(spark, z, allb.where(F.col("label") >= 0)).collect()
+    wh.replace(compare_models(z, results), MODELS_TABLE)
     labels = results["gmm"].best_labels().select("door_id", F.col("label").cast("int").alias("cluster_gmm"))
     return apply_update(wh, BEHAVIOR_TABLE, labels, ["door_id"], ["cluster_gmm"])
 

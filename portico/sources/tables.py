@@ -40,7 +40,6 @@ def stack_logs(
     *,
     extra: dict[str, dict[str, Column]] | None = None,
     families: Iterable[str] | None = None,
-    drop_empty_id: bool = False,
 ) -> DataFrame:
     """Stack the logs by column name into (log_family, timestamp, door_id, *columns).
 
@@ -78,8 +77,6 @@ def stack_logs(
                 cols.append(F.lit(None).alias(k))
         cond = F.col("timestamp").isNotNull() & F.col("door_id").isNotNull()
         part = df.where(cond).select(*cols)
-        if drop_empty_id:
-            part = part.where(F.col("door_id") != "")
         parts.append(part)
     out = parts[0]
     for p in parts[1:]:

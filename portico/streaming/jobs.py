@@ -68,7 +68,7 @@ def upsert_partitions(
     path = wh.path(table)
     if wh.has_folder(table):
         touched = updates.select(partition).distinct()
-        old = spark.read.parquet(path).join(F.broadcast(touched), partition, "left_semi")
+        old = spark.read.parquet(path).join(touched, partition, "left_semi")
         kept = old.join(updates.select(*key), list(key), "left_anti")
         merged = kept.unionByName(updates.select(*old.columns))
     else:

@@ -181,3 +181,35 @@ def test_search_picks_six_groups(spark):
     assert same_partition([best[i] for i in ids], list(truth))
     assert sorted(set(best.values())) == list(range(6))
     assert best[min(ids)] == 0
+
+
+def test_models_are_compared_with_noise_and_one_winner(spark):
+    x = np.zeros((8, 5))
+    x[4:, 0] = 10 + np.arange(4)
+    ids = [f"d{i}" for i in range(8)]
+    z = frame(spark, ids, x)
+
+    def search(name, labels):
+        rows = [(f"{name}:0", i, c) for i, c in zip(ids, labels)]
+        return job.SearchResult(name, [{}], [0.5], spark.createDataFrame(rows, "labeling string, door_id string, label int"))
+
+    results = {
+        "kmeans": search("kmeans", [0, 0, 0, 0, 1, 1, 1, 1]),
+        "dbscan": search("dbscan", [-1] * 8),
+        "gmm": search("gmm", [1, 1, 1, 1, 0, 0, 0, 0]),
+    }
+    rows = {r.algorithm: r for r in job.compare_models(z, results).collect()}
+    assert tuple(rows["dbscan"]) == ("dbscan", 8, 8, 0, None, None, None, False)
+    assert rows["kmeans"][1:4] == (8, 0, 2) and rows["kmeans"].silhouette > 0.8
+    assert [rows[a].is_best for a in results] == [True, False, False]
+
+
+def test_door_type_environment_and_density_are_compared(spark, sf0001):
+    got = job.cluster_index_comparison(spark, sf0001)
+    assert got.columns[0] == "labelling"
+    rows = {r.labelling: r for r in got.collect()}
+    assert set(rows) == {"door_type", "environment", "dbscan"}
+    segments = job.dbscan_segments(spark, sf0001)
+    noise = job.dbscan_noise_summary(spark, sf0001).first()
+    assert rows["dbscan"].points == segments.where("cluster >= 0").count() == noise.doors - noise.noise_doors
+    assert rows["dbscan"].clusters == noise.clusters
