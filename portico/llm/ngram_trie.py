@@ -8,9 +8,11 @@ goes the quantised discounted probability of its word in that context, and with
 the mass left for other words, which goes to the shorter context (absolute discounting). The
 shortest one is the add-0.1 unigram estimate with one share for all unknown words.
 
-All counts are taken over the whole training texts by Spark. Each level is cut into shards of
-bounded size, written by tasks to a folder that all executors reach, and mapped, not loaded,
-where texts are scored. N-grams seen once are not kept; their mass stays with the context.
+All counts are taken over the whole training texts by Spark, and every n-gram is kept, also
+those seen once. Each level is cut into shards of bounded size, written by tasks to a folder that
+all executors reach, and mapped, not loaded, where texts are scored. A context occurs as often as
+words follow it, so the counts of one level tell where to cut the next: every task sends its sums
+straight to the shards they belong to.
 
 A text's tokens are its words, with A-Z lower-cased, and one end. Null and empty texts have
 the end alone. Repeated rows count, and are scored, as often as they occur. Without training
@@ -36,10 +38,10 @@ from pyspark.sql import functions as F
 from portico.llm.common import documents, held_out, lower_words, shared_folder, utf8
 
 ORDER = 3
-MIN_COUNT = 2
 DISCOUNT = 0.75
 SMOOTHING = 0.1
 FOLDS = 10
+#: Nodes of a shard; below the first level, training tokens that its n-grams end at.
 SHARD_NODES = 2_000_000
 #: Documents looked at together, and (key, count) pairs summed in a task before they leave it.
 ROWS, PAIRS = 1_000, 3_000_000
@@ -105,6 +107,7 @@ class Shard(NamedTuple):
     """Some of a level's nodes, in files of this name.
 
     `first` is the first word hash, or the first context; `offset` the first node's place.
+    `cuts` are the nodes at which the next level's shards begin.
     """
 
     name: str
@@ -112,6 +115,7 @@ class Shard(NamedTuple):
     nodes: int
     total: int
     low_bits: int
+    cuts: list[int]
     offset: int = 0
 
 
@@ -164,11 +168,11 @@ class Trie:
         self.known.update(zip(new, places[back].tolist()))
         return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
 
-    def counts(self, level: int, places: np.ndarray) -> np.ndarray:
-        """How often the nodes at ascending places occur; 0 for -1."""
-        out = np.zeros(len(places), np.int64)
-        for shard, own in zip(self.levels[level], _cut(places, [s.offset for s in self.levels[level]])):
-            out[own] = self._array(shard, "counts", "<i8")[places[own] - shard.offset]
+    def counts(self, ids: np.ndarray) -> np.ndarray:
+        """How often the words with ascending ids occur; 0 for -1."""
+        out = np.zeros(len(ids), np.int64)
+        for shard, own in zip(self.levels[0], _cut(ids, [s.offset for s in self.levels[0]])):
+            out[own] = self._array(shard, "counts", "<i8")[ids[own] - shard.offset]
         return out
 
     def follow(self, level: int, contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -201,7 +205,7 @@ class Trie:
     def token_probabilities(self, ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each token's count, base probability and smoothed probability; texts begin at `starts`."""
         distinct, back = np.unique(ids, return_inverse=True)
-        counts = self.counts(0, distinct)[back]
+        counts = self.counts(distinct)[back]
         base = (counts + SMOOTHING) / (self.tokens + SMOOTHING * (self.vocabulary + 1))
         p, place = base, ids
         for level in range(1, len(self.levels)):
@@ -213,6 +217,19 @@ class Trie:
 WORD_MASK = (1 << 32) - 1
 
 
+def pack(values: np.ndarray) -> bytes:
+    """64-bit integers in few bytes: equal bytes of neighbours lie together and are compressed."""
+    planes = np.ascontiguousarray(values.astype("<i8").view(np.uint8).reshape(-1, 8).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def unpack(packed: pa.BinaryScalar) -> np.ndarray:
+    data = packed.as_buffer()
+    size = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], 8 * size, codec="zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, size).T).view("<i8").ravel()
+
+
 def _hashes(words: list[bytes]) -> np.ndarray:
     return np.array([xxhash.xxh64_intdigest(w, 42) for w in words], np.uint64).view(np.int64)
 
@@ -241,89 +258,132 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             yield rows, [w for own in texts for w in own], np.array([len(own) for own in texts])
 
 
-def count_level(texts: DataFrame, trie: Trie) -> DataFrame:
-    """(key, n) of the next level's n-grams that occur often enough, over all texts.
+def count_words(texts: DataFrame) -> DataFrame:
+    """(key, n): the hash of every word, and how often it occurs."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, n in _summed(_word_counts(batches)):
+            yield pa.record_batch({"key": keys, "n": n})
+
+    return texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for _, words, _ in _tokens(batches):
+        counted = Counter(words)
+        yield _hashes(list(counted)), np.fromiter(counted.values(), np.int64, len(counted))
+
+
+def number_words(texts: DataFrame, trie: Trie) -> DataFrame:
+    """The word ids of all texts (ids, packed), some texts in a row."""
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, words, _ in _tokens(batches):
+            yield pa.record_batch({"ids": [pack(trie.word_ids(words))]})
+
+    return texts.mapInArrow(number, "ids binary")
 
-    A key is a word's hash in the first level, else the context's place and the word's id.
-    N-grams of which the first or the last part was not kept are left out, as they can't be
-    frequent either.
+
+def count_ngrams(numbered: DataFrame, trie: Trie) -> DataFrame:
+    """The next level's n-grams in `numbered`, with their counts, in one partition for each shard.
+
+    A key is the context's place and the word's id. The steps between sorted keys, and the counts,
+    travel packed, as one row for each shard that a task has sums for.
     """
-    level = len(trie.levels)
+    level, end = len(trie.levels), int(trie.word_ids([END])[0])
+    firsts = np.array([s.offset + cut for s in trie.levels[-1] for cut in s.cuts])
+
+    def ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for packed in (ids for batch in batches for ids in batch["ids"]):
+            ids = unpack(packed)
+            starts = np.flatnonzero(np.roll(ids, 1) == end)
+            place = ids
+            for k in range(1, level):
+                place = trie.follow(k, _previous(place, starts), ids)[0]
+            contexts = _previous(place, starts)
+            yield np.unique((contexts << 32 | ids)[contexts >= 0], return_counts=True)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for _, words, sizes in _tokens(batches):
-            if level:
-                starts, place = np.cumsum(sizes) - sizes, trie.word_ids(words)
-                ids = place
-                for k in range(1, level):
-                    place = trie.follow(k, _previous(place, starts), ids)[0]
-                contexts = _previous(place, starts)
-                # `place` tells whether the n-gram without its first word was kept.
-                keys, n = np.unique((contexts << 32 | ids)[(contexts >= 0) & (place >= 0)], return_counts=True)
-            else:
-                counted = Counter(words)
-                keys, n = _hashes(list(counted)), np.fromiter(counted.values(), np.int64, len(counted))
-            held.append((keys, n))
-            size += len(keys)
-            if size > PAIRS:
-                yield _summed(held)
-                held, size = [], 0
-        if held:
-            yield _summed(held)
-
-    found = texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    return found.where(F.col("n") >= MIN_COUNT) if level else found
-
-
-def _summed(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    keys, back = np.unique(np.concatenate([k for k, _ in held]), return_inverse=True)
-    n = np.bincount(back, np.concatenate([n for _, n in held]), len(keys)).astype(np.int64)
-    return pa.record_batch({"key": keys, "n": n})
-
-
-def write_level(counts: DataFrame, trie: Trie, last: bool) -> list[Shard]:
-    """Write a level's shards from its (key, n); a context's children stay in one shard."""
+        for keys, n in _summed(ngrams(batches)):
+            own = [(k, cut) for k, cut in enumerate(_cut(keys >> 32, firsts)) if cut.start < cut.stop]
+            columns = [[pack(np.diff(keys[cut], prepend=0)) for _, cut in own], [pack(n[cut]) for _, cut in own]]
+            yield pa.record_batch([pa.array([k for k, _ in own], pa.int32()), *(pa.array(c, pa.binary()) for c in columns)], ["shard", "keys", "n"])
+
+    return numbered.mapInArrow(count, "shard int, keys binary, n binary").repartitionById(max(len(firsts), 1), "shard")
+
+
+def _summed(counts: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Sums of (keys, counts) by key, sorted, whenever PAIRS have come together."""
+    held, size = [], 0
+    for keys, n in counts:
+        held.append((keys, n))
+        size += len(keys)
+        if size > PAIRS:
+            yield _sum(held)
+            held, size = [], 0
+    if held:
+        yield _sum(held)
+
+
+def _sum(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    keys, n = (np.concatenate(part) for part in zip(*held))
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
+    return keys[first], np.add.reduceat(n[order], first) if len(first) else n
+
+
+def write_level(counts: DataFrame, trie: Trie) -> list[Shard]:
+    """Write a shard of the next level from each partition of `counts`, and return them all.
+
+    The rows are sorted (key, n) in the first level, else what `count_ngrams` returns.
+    """
     level, folder = len(trie.levels), trie.folder
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (rows := [b for b in batches if len(b)]):
             return
-        keys, n = (np.concatenate([b[c].to_numpy() for b in rows]) for c in ("key", "n"))
+        if level:
+            keys, n = _sum([(np.cumsum(unpack(k)), unpack(m)) for b in rows for k, m in zip(b["keys"], b["n"])])
+        else:
+            keys, n = (np.concatenate([b[c].to_numpy() for b in rows]) for c in ("key", "n"))
         # A name of its own: what a lost or repeated task left behind is never read.
         name, first, low_bits = uuid.uuid4().hex, int(keys[0]), 0
-        parts = {} if last and level else {"counts": n}
         if level:
             first >>= 32
             context = (keys >> 32) - first
             size = int(context[-1]) + 1
-            p = (n - DISCOUNT) / trie.counts(level - 1, first + np.arange(size))[context]
+            p = (n - DISCOUNT) / np.bincount(context, n)[context]
             starts = EliasFano.encode(np.concatenate([[0], np.cumsum(np.bincount(context, minlength=size))]))
             low_bits = starts.low_bits
-            parts |= {"words": (keys & WORD_MASK).astype("<u4"), "p": quantise(p)}
+            parts = {"words": (keys & WORD_MASK).astype("<u4"), "p": quantise(p)}
             parts |= {"rest": quantise(1 - np.bincount(context, p, size))}
             parts |= {"low": starts.low, "high": starts.high, "before": starts.before}
         else:
-            parts["hashes"] = keys
+            parts = {"hashes": keys, "counts": n}
         store, path = fs.FileSystem.from_uri(folder)
         store.create_dir(path)
         for part, values in parts.items():
             with store.open_output_stream(f"{path}/{name}.{part}") as out:
                 out.write(np.ascontiguousarray(values))
-        yield pa.record_batch({"name": [name], "first": [first], "nodes": [len(n)], "total": [int(n.sum())], "low_bits": [low_bits]})
+        cuts = np.flatnonzero(np.diff((np.cumsum(n) - n) // SHARD_NODES, prepend=-1))
+        row = {"name": name, "first": first, "nodes": len(n), "total": int(n.sum()), "low_bits": low_bits, "cuts": cuts.tolist()}
+        yield pa.RecordBatch.from_pylist([row])
 
-    shards = -(-counts.count() // SHARD_NODES)
-    by = F.shiftright("key", 32) if level else F.col("key")
-    ordered = counts.repartitionByRange(max(shards, 1), by).sortWithinPartitions("key")
-    written = ordered.mapInArrow(write, "name string, first long, nodes long, total long, low_bits long")
+    written = counts.mapInArrow(write, "name string, first long, nodes long, total long, low_bits long, cuts array<long>")
     return [Shard(**row.asDict()) for row in written.collect()]
 
 
 def train(docs: DataFrame, folder: str, order: int = ORDER) -> Trie:
     """Count the n-grams of `docs` (text) and write their trie to `folder`, a URI all executors reach."""
     texts, trie = docs.select(utf8("text").alias("text")), Trie(folder)
-    for level in range(order):
-        trie.add_level(write_level(count_level(texts, trie).checkpoint(), trie, level == order - 1))
+    words = count_words(texts).checkpoint()
+    shards = max(-(-words.count() // SHARD_NODES), 1)
+    trie.add_level(write_level(words.repartitionByRange(shards, "key").sortWithinPartitions("key"), trie))
+    if order > 1 and trie.tokens:
+        numbered = number_words(texts, trie).checkpoint()
+        for level in range(1, order):
+            trie.add_level(write_level(count_ngrams(numbered, trie), trie))
     return trie
 
 

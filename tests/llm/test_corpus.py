@@ -158,6 +158,27 @@ def test_ngram_probabilities_sum_to_one(spark):
     assert sum(r.score for r in scores.values()) > sum(r.base_score for r in scores.values())
 
 
+def test_ngrams_seen_once_are_kept(spark, monkeypatch):
+    monkeypatch.setattr(ngram_trie, "SHARD_NODES", 500)
+    rows = [(k, " ".join(RANDOM.choices(WORDS, k=60))) for k in range(40)] + [(90, None), (91, "")]
+    trie = ngram_trie.train(table(spark, rows), shared_folder(spark, "test-ngrams"))
+    texts = [[*(t or "").encode().split(), ngram_trie.END] for _, t in rows]
+    counts = [Counter(tuple(t[k : k + n]) for t in texts for k in range(len(t) - n + 1)) for n in (1, 2, 3)]
+    assert [sum(s.nodes for s in level) for level in trie.levels] == list(map(len, counts))
+
+    def plain(words: tuple) -> float:
+        if len(words) == 1:
+            return (counts[0][words] + 0.1) / (counts[0].total() + 0.1 * (len(counts[0]) + 1))
+        after = [n for gram, n in counts[len(words) - 1].items() if gram[:-1] == words[:-1]]
+        own = max(counts[len(words) - 1][words] - 0.75, 0)
+        return (own + 0.75 * len(after) * plain(words[1:])) / sum(after) if after else plain(words[1:])
+
+    for text in texts[:3]:
+        found = trie.token_probabilities(trie.word_ids(text), np.array([0]))[2]
+        want = [plain(tuple(text[max(k - 2, 0) : k + 1])) for k in range(len(text))]
+        assert found == pytest.approx(want, rel=2e-3)
+
+
 def test_elias_fano_returns_every_value():
     for top in (3, 1000, 10**7):
         values = np.sort(np.random.default_rng(top).integers(0, top, 700))
