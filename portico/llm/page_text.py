@@ -3,8 +3,10 @@
 A page's block elements form an outline, in which siblings with one label are one node. The
 outlines of a host are aligned by simple tree matching into one template tree. For every
 template node the host's pages show how many different texts it holds and how much: nodes that
-repeat their text belong to the template, nodes whose text varies are slots. The smallest
-subtree with most of the varying text is the content; outside it, only varying slots count.
+repeat their text belong to the template, nodes whose text varies are slots. The content is the
+smallest container with most of the varying text and the title above it. All of its blocks are
+kept, also headings that recur on every page; outside it, only varying slots count. Copies of a
+page count once, so they don't make its texts look like the template's.
 Parts that their element or class names as menus, headers, footers, sidebars, notices,
 adverts, forms or comments of readers are never content, however much they vary.
 
@@ -18,6 +20,7 @@ come back as often as they occur. An unclosed script, style or comment runs to t
 
 from __future__ import annotations
 
+import functools
 import html as entities
 import re
 from collections.abc import Iterator
@@ -43,15 +46,20 @@ ASIDE_WORDS = (
     "newsletter notice notices pagination popup promo promoted promotion recommended related reply replies respond "
     "search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget widgets"
 )
-#: A header belongs to the article if it stands in it.
+#: A header belongs to the article if it stands in it, or in another container with the title.
 MAIN_TAGS = "article main"
+#: Blocks of an article, never the container of a whole one.
+BLOCK_TAGS = "p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption details summary address"
+TITLE_TAGS = "h1 h2"
+#: Elements that hold the whole page.
+PAGE_TAGS = ("", "html", "body")
 #: From this share of different texts on, a part varies.
 VARIES = 0.5
 #: Wrappers that are broadcast at most; beyond that number pages are joined by host.
 BROADCAST_WRAPPERS = 100_000
 
-_HIDDEN, _INLINE, _ASIDE_TAGS, _ASIDE_WORDS, _MAIN = (
-    frozenset(x.split()) for x in (HIDDEN, INLINE, ASIDE_TAGS, ASIDE_WORDS, MAIN_TAGS)
+_HIDDEN, _INLINE, _ASIDE_TAGS, _ASIDE_WORDS, _MAIN, _BLOCKS, _TITLES = (
+    frozenset(x.split()) for x in (HIDDEN, INLINE, ASIDE_TAGS, ASIDE_WORDS, MAIN_TAGS, BLOCK_TAGS, TITLE_TAGS)
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: What an element's start closes, if open in the same parent.
@@ -128,6 +136,29 @@ class Node:
     def varying(self) -> int:
         return self.chars + sum(c.varying() for c in self.children if not is_aside(c.label))
 
+    @property
+    def tag(self) -> str:
+        return self.label.split(" ")[0]
+
+    def varies(self) -> bool:
+        return self.texts >= VARIES * self.pages
+
+    def titled(self) -> bool:
+        """Whether a title that varies stands in it."""
+        if is_aside(self.label):
+            return False
+        return self.tag in _TITLES and self.pages > 1 and self.varies() or any(c.titled() for c in self.children)
+
+
+def is_container(node: Node) -> bool:
+    """Whether a whole article may stand in it: most of its text is in blocks of their own.
+
+    A table is one only if it lays out the page, with further blocks in its cells.
+    """
+    if is_aside(node.label) or node.tag in _BLOCKS or 2 * node.chars > node.varying():
+        return False
+    return node.tag not in ("table", "thead", "tbody", "tfoot", "tr") or any(map(is_container, node.children))
+
 
 def is_aside(label: str) -> bool:
     tag, *names = label.split(" ")
@@ -176,16 +207,19 @@ def merge(template: Node, tree: Node) -> dict[int, Node]:
 def content_nodes(template: Node) -> set[int]:
     """The ids of template nodes whose text is content."""
     root, most = template, template.varying() / 2
-    while inner := [c for c in root.children if not is_aside(c.label) and c.varying() > most]:
+    while root.tag != "article" and (inner := [c for c in root.children if is_container(c) and c.varying() > most]):
+        beside = [c for c in root.children if c is not inner[0] and (c.tag != "header" or root.tag not in PAGE_TAGS)]
+        if any(c.titled() for c in beside):
+            break
         root = inner[0]
     kept = set()
 
     def visit(node: Node, within: bool, article: bool) -> None:
-        tag = node.label.split(" ")[0]
-        within, article = within or node is root, article or tag in _MAIN
-        if is_aside(node.label) or tag == "header" and not article:
+        own_header = article or within and root.tag not in PAGE_TAGS and node.titled()
+        if is_aside(node.label) or node.tag == "header" and not own_header:
             return
-        if within or node.texts >= VARIES * node.pages:
+        within, article = within or node is root, article or node.tag in _MAIN
+        if within or node.varies():
             kept.add(id(node))
         for child in node.children:
             visit(child, within, article)
@@ -213,6 +247,21 @@ def induce_wrapper(outlines: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"host": outlines["host"].iloc[0], "outline": [o for o, _, _ in placed], "content": content})
 
 
+@functools.lru_cache(maxsize=1024)
+def asides(outline: str) -> frozenset[int]:
+    """The numbers of an outline's nodes that are, or stand in, parts other than the article."""
+    found: set[int] = set()
+    for number, line in enumerate(filter(None, outline.split("\n")), 1):
+        parent, label = line.split(" ", 1)
+        if int(parent) in found or is_aside(label):
+            found.add(number)
+    return frozenset(found)
+
+
+def _hash(text: str) -> int:
+    return xxhash.xxh64_intdigest(text) - (1 << 63)
+
+
 def host_of(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://([^/?#]*)", 1))
 
@@ -228,19 +277,19 @@ def learn_wrappers(pages: DataFrame) -> DataFrame:
                 by_node: dict[int, list[str]] = {}
                 for node, text in blocks:
                     by_node.setdefault(node, []).append(text)
-                for node, own in by_node.items():
-                    joined = "\n".join(own)
-                    rows.append((host, outline, node, xxhash.xxh64_intdigest(joined) - (1 << 63), len(joined)))
-            columns = zip(*rows) if rows else [[]] * 5
-            kinds = (pa.string(), pa.string(), pa.int32(), pa.int64(), pa.int64())
+                joined = {node: "\n".join(own) for node, own in by_node.items() if node not in asides(outline)}
+                copy = _hash("\0".join(joined.values()))
+                rows += [(host, outline, node, _hash(text), len(text), copy) for node, text in joined.items()]
+            columns = zip(*rows) if rows else [[]] * 6
+            kinds = (pa.string(), pa.string(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
             arrays = [pa.array(c, k) for c, k in zip(columns, kinds)]
-            yield pa.record_batch(arrays, ["host", "outline", "node", "text", "chars"])
+            yield pa.record_batch(arrays, ["host", "outline", "node", "text", "chars", "page"])
 
     found = pages.select(host_of(F.col("url")).alias("host"), "html").mapInArrow(
-        texts, "host string, outline string, node int, text long, chars long"
+        texts, "host string, outline string, node int, text long, chars long, page long"
     )
     node = ["host", "outline", "node"]
-    distinct = found.groupBy(*node, "text").agg(F.count("*").alias("pages"), F.max("chars").alias("chars"))
+    distinct = found.groupBy(*node, "text").agg(F.count_distinct("page").alias("pages"), F.max("chars").alias("chars"))
     counted = distinct.groupBy(*node).agg(F.sum("pages").alias("pages"), F.count("*").alias("texts"), F.sum("chars").alias("chars"))
     return counted.groupBy("host").applyInPandas(induce_wrapper, "host string, outline string, content array<int>")
 

@@ -222,6 +222,23 @@ def test_wrapper_finds_the_varying_content(spark):
     assert found[21] == found[22] == ""
 
 
+def test_recurring_headings_and_copied_pages_keep_their_blocks(spark):
+    """Titles on a host full of copies, and headings that every page has, belong to the article."""
+    def recipe(k: int, body: str) -> str:
+        return (
+            f"<body><h1>Our kitchen</h1><ul class=menu><li>home</ul><div class=text><h1>Dish {k}</h1><h2>Ingredients</h2>"
+            f"<ul><li>{body[:20]}<li>salt</ul><div class=steps><h2>Method</h2><p>{body}<p>Enjoy</div></div><p>Made by us</body>"
+        )
+
+    bodies = [prose(40) for _ in range(6)]
+    rows = [(k, "http://a.example", recipe(k % 6 if k < 12 else 0, bodies[k % 6 if k < 12 else 0])) for k in range(60)]
+    found = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for k in range(6):
+        want = f"Dish {k}\nIngredients\n{bodies[k][:20].strip()}\nsalt\nMethod\n{bodies[k]}\nEnjoy"
+        assert found[k] == found[k + 6] == want
+    assert found[59] == found[0]
+
+
 def test_url_rules_and_templates(spark):
     urls = ["http://X.Example.ORG/es/1", "http://example.org/en/12", "http://a.org/q", "https://n.net?x", None, "nourl", "http://c.com/de/4#f"]
     rules = (*url_templates.RULES, url_templates.Rule("mix.net", "/bad/1", "block"), url_templates.Rule("mix.net", "/good/1", "allow"))
