@@ -7,8 +7,8 @@ distribution over languages, so passages in another language are told apart. A t
 language is the one with the most words, and its score that language's share.
 
 The field is fitted on a bounded number of documents (`MAX_TRAINING_ROWS`, those with the
-smallest id hashes), whose words all carry the document's language. Every text is labelled
-whole, in runs of `RUN_WORDS` words. Null texts and texts without a letter get `und` with
+smallest id hashes), whose words all carry the document's language. Texts are learned from and
+labelled whole, in runs of `RUN_WORDS` words. Null texts and texts without a letter get `und` with
 score 0, and so do all if nothing is there to learn from. Repeated rows get the same result.
 """
 
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from portico.llm.common import documents, held_out
 
 MAX_TRAINING_ROWS = 3_000
-#: Words of one training document that are looked at; a model needs no more of one text.
+#: Words of a text that are labelled together.
 RUN_WORDS = 256
 WEIGHTS = 1 << 17
 FOLDS = 5
@@ -152,7 +152,7 @@ def fit(texts: list[str], labels: list[str], epochs: int = 6, rate: float = 0.5)
     model = LanguageField(languages, np.zeros((WEIGHTS, n)), np.zeros((n, n)))
     if n < 2:
         return model
-    numbers = [table.look_up(t.lower().split()[:RUN_WORDS]) for t in texts]
+    numbers = [table.look_up(t.lower().split()) for t in texts]
     target = np.array([languages.index(x) for x in labels])
     features, owner = np.array(table.features), np.array(table.owner)
     first = np.searchsorted(owner, np.arange(len(table.number)))
@@ -183,13 +183,11 @@ def train(docs: DataFrame) -> LanguageField:
     """Fit on `docs` (doc_id, text, lang), without held-out ids."""
     usable = docs.where("lang is not null and text is not null").where(~held_out("doc_id", FOLDS))
     order = [F.xxhash64("doc_id"), F.xxhash64("text")]
-    # Only the words that are learned from leave the executors.
-    words = F.array_join(F.slice(F.split(F.col("text"), r"\s+"), 1, RUN_WORDS), " ")
     ids = usable.select(*(o.alias(f"o{k}") for k, o in enumerate(order))).distinct().orderBy("o0", "o1")
     last = ids.limit(MAX_TRAINING_ROWS).agg(F.max("o0")).first()[0]
     if last is None:
         return fit([], [])
-    rows = usable.where(order[0] <= last).select(words.alias("text"), "lang", *order)
+    rows = usable.where(order[0] <= last).select("text", "lang", *order)
     found = rows.dropDuplicates(["text", "lang"]).limit(2 * MAX_TRAINING_ROWS).toArrow()
     found = found.sort_by([(found.column_names[2], "ascending"), (found.column_names[3], "ascending")])
     return fit(found["text"].to_pylist(), found["lang"].to_pylist())

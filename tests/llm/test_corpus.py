@@ -204,6 +204,16 @@ def test_language_field_labels_passages(spark):
     assert language.train(docs.limit(0)).label(["abc", None])[0] == ["und", "und"]
 
 
+def test_language_is_learned_from_late_passages(spark):
+    """The words that tell the languages apart come after some hundred shared ones."""
+    late = {"aa": "kalo mino", "bb": "schp tzung"}
+    rows = [(k, "12 " * 400 + f"{late[x]} " * 20, x) for k in range(40) for x in late]
+    model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert model.label(list(late.values()))[0] == list(late)
+    assert model.label(list(late.values()))[1].min() > 0.9
+
+
+
 def page(text: str, menu: str, tag: str = "div class='content'") -> str:
     return (
         f"<html><head><title>t</title><script>var a='</p>';</script></head><body><ul class=menu><li>{menu}<li>more</ul>"
