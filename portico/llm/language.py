@@ -6,8 +6,8 @@ transitions tie neighbouring words together. Forward-backward gives every word a
 distribution over languages, so passages in another language are told apart. A text's
 language is the one with the most words, and its score that language's share.
 
-The field is fitted on a bounded number of documents (`MAX_TRAINING_ROWS`, those with the
-smallest id hashes), whose words all carry the document's language. Texts are learned from and
+The field is fitted on a bounded number of documents (`MAX_TRAINING_ROWS`, an equal part for each
+language, those with the smallest id hashes), whose words all carry the document's language. Texts are learned from and
 labelled whole, in runs of `RUN_WORDS` words. Null texts and texts without a letter get `und` with
 score 0, and so do all if nothing is there to learn from. Repeated rows get the same result.
 """
@@ -20,7 +20,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from portico.llm.common import documents, held_out
@@ -182,14 +182,17 @@ def fit(texts: list[str], labels: list[str], epochs: int = 6, rate: float = 0.5)
 def train(docs: DataFrame) -> LanguageField:
     """Fit on `docs` (doc_id, text, lang), without held-out ids."""
     usable = docs.where("lang is not null and text is not null").where(~held_out("doc_id", FOLDS))
-    order = [F.xxhash64("doc_id"), F.xxhash64("text")]
-    ids = usable.select(*(o.alias(f"o{k}") for k, o in enumerate(order))).distinct().orderBy("o0", "o1")
-    last = ids.limit(MAX_TRAINING_ROWS).agg(F.max("o0")).first()[0]
-    if last is None:
+    languages = usable.select("lang").distinct().count()
+    if not languages:
         return fit([], [])
-    rows = usable.where(order[0] <= last).select("text", "lang", *order)
-    found = rows.dropDuplicates(["text", "lang"]).limit(2 * MAX_TRAINING_ROWS).toArrow()
-    found = found.sort_by([(found.column_names[2], "ascending"), (found.column_names[3], "ascending")])
+    rows = usable.select("text", "lang", F.xxhash64("doc_id").alias("id_hash"), F.xxhash64("text").alias("text_hash"))
+    # Copies of a text count once. Tasks keep their first rows of each language before these meet.
+    distinct = rows.groupBy("lang", "text_hash").agg(F.min("id_hash").alias("id_hash"))
+    nth = F.row_number().over(Window.partitionBy("lang").orderBy("id_hash", "text_hash"))
+    first = distinct.withColumn("nth", nth).where(F.col("nth") <= max(MAX_TRAINING_ROWS // languages, 1)).drop("nth")
+    key = ["lang", "id_hash", "text_hash"]
+    found = rows.join(F.broadcast(first), key).dropDuplicates(key).select("text", *key).toArrow()
+    found = found.sort_by([(name, "ascending") for name in ("id_hash", "text_hash", "lang")])
     return fit(found["text"].to_pylist(), found["lang"].to_pylist())
 
 

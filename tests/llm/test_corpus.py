@@ -214,6 +214,14 @@ def test_language_is_learned_from_late_passages(spark):
 
 
 
+def test_rare_languages_are_learned(spark, monkeypatch):
+    monkeypatch.setattr(language, "MAX_TRAINING_ROWS", 20)
+    rows = [(k, f"kalo mino {k}", "aa") for k in range(2000)] + [(k, f"schp tzung {k}", "bb") for k in range(2000, 2004)]
+    model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert model.languages == ["aa", "bb"]
+
+
+
 def page(text: str, menu: str, tag: str = "div class='content'") -> str:
     return (
         f"<html><head><title>t</title><script>var a='</p>';</script></head><body><ul class=menu><li>{menu}<li>more</ul>"
