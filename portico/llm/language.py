@@ -35,10 +35,16 @@ UNKNOWN = "und"
 REMEMBERED = 400_000
 
 _LETTER = re.compile(r"[^\W\d_]")
+#: A word, or a piece of a long one: texts in scripts without spaces are labelled piece by piece.
+_WORD = re.compile(r"\S{1,40}")
+
+
+def words_of(text: str) -> list[str]:
+    return list(map(str.lower, _WORD.findall(text)))
 
 
 def word_features(word: str) -> list[int]:
-    marked = f"<{word[:40]}>"
+    marked = f"<{word}>"
     found = {word, *(marked[:k] for k in (2, 3, 4)), *(marked[-k:] + "$" for k in (2, 3, 4))}
     found.update(marked[k : k + 2] + "+" for k in range(1, len(marked) - 2))
     return [zlib.crc32(f.encode("utf-8", "replace")) % WEIGHTS for f in found]
@@ -130,7 +136,7 @@ class LanguageField:
 
     def label(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """The language of each text and that language's share of its words."""
-        split = [t.lower().split() if t and _LETTER.search(t) else [] for t in texts]
+        split = [words_of(t) if t and _LETTER.search(t) else [] for t in texts]
         shares = np.zeros((len(texts), max(len(self.languages), 1)))
         words = [w for own in split for w in own]
         if words and self.languages:
@@ -152,7 +158,7 @@ def fit(texts: list[str], labels: list[str], epochs: int = 6, rate: float = 0.5)
     model = LanguageField(languages, np.zeros((WEIGHTS, n)), np.zeros((n, n)))
     if n < 2:
         return model
-    numbers = [table.look_up(t.lower().split()) for t in texts]
+    numbers = [table.look_up(words_of(t)) for t in texts]
     target = np.array([languages.index(x) for x in labels])
     features, owner = np.array(table.features), np.array(table.owner)
     first = np.searchsorted(owner, np.arange(len(table.number)))

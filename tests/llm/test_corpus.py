@@ -222,6 +222,13 @@ def test_rare_languages_are_learned(spark, monkeypatch):
 
 
 
+def test_texts_without_spaces_are_labelled_to_their_end():
+    # Invented text in two made-up languages.
+    model = language.fit(["kalomino" * 40, "schptzung" * 40] * 20, ["aa", "bb"] * 20)
+    assert model.label(["kalomino" * 5 + "schptzung" * 60])[0] == ["bb"]
+
+
+
 def page(text: str, menu: str, tag: str = "div class='content'") -> str:
     return (
         f"<html><head><title>t</title><script>var a='</p>';</script></head><body><ul class=menu><li>{menu}<li>more</ul>"
