@@ -3,8 +3,9 @@
 Each word has scores for the languages from features of its spelling (the word itself,
 prefixes, suffixes and character pairs, hashed into one table of weights); learned
 transitions tie neighbouring words together. Forward-backward gives every word a
-distribution over languages, so passages in another language are told apart. A text's
-language is the one with the most words, and its score that language's share.
+distribution over languages; neighbours with the same likeliest language form a passage, so text
+in a second language is told apart. A text's language is the one with the most words in its
+passages, and its score that language's share.
 
 The field is fitted on a bounded number of documents (`MAX_TRAINING_ROWS`, an equal part for each
 language, those with the smallest id hashes), whose words all carry the document's language. Texts are learned from and
@@ -134,21 +135,36 @@ class LanguageField:
             self.scores = np.concatenate([self.scores, fresh.astype(np.float32)])
         return self.scores[np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))]
 
-    def label(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-        """The language of each text and that language's share of its words."""
+    def label(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, list[list[dict]]]:
+        """The language of each text, that language's share of its words, and its passages.
+
+        A passage has a language (lang), its first character's place (start), and its n_chars and
+        n_words; it reaches to the next one. Texts without a language have none.
+        """
         split = [words_of(t) if t and _LETTER.search(t) else [] for t in texts]
-        shares = np.zeros((len(texts), max(len(self.languages), 1)))
-        words = [w for own in split for w in own]
-        if words and self.languages:
-            starts, lengths, text = runs_of(split)
-            found, _ = forward_backward(self._emissions(words), starts, lengths, np.exp(self.transitions))
-            sizes = np.array([len(own) for own in split])
-            full = np.flatnonzero(sizes)
-            first = (np.cumsum(sizes) - sizes)[full]
-            shares[full] = np.add.reduceat(found, first, axis=0) / sizes[full, None]
-        best = shares.argmax(1)
-        names = [self.languages[k] if s[k] > 0 else UNKNOWN for k, s in zip(best, shares)]
-        return names, np.clip(shares.max(1), 0, 1)
+        words, passages = [w for own in split for w in own], [[] for _ in texts]
+        if not words or not self.languages:
+            return [UNKNOWN] * len(texts), np.zeros(len(texts)), passages
+        starts, lengths, _ = runs_of(split)
+        found, _ = forward_backward(self._emissions(words), starts, lengths, np.exp(self.transitions))
+        language, sizes, n = found.argmax(1), np.array([len(own) for own in split]), len(self.languages)
+        text = np.repeat(np.arange(len(texts)), sizes)
+        first = np.flatnonzero(np.diff(text * n + language, prepend=-1))
+        n_words = np.diff(first, append=len(words))
+        for k, lang, size in zip(text[first].tolist(), language[first].tolist(), n_words.tolist()):
+            passages[k].append({"lang": self.languages[lang], "start": 0, "n_chars": len(texts[k]), "n_words": size})
+        for whole, own in zip(texts, passages):
+            if len(own) > 1:
+                places, at = [m.start() for m in _WORD.finditer(whole)], 0
+                for before, passage in zip(own, own[1:]):
+                    at += before["n_words"]
+                    passage["start"] = places[at]
+                for passage, end in zip(own, [*(p["start"] for p in own[1:]), len(whole)]):
+                    passage["n_chars"] = end - passage["start"]
+        counts = np.zeros((len(texts), n))
+        np.add.at(counts, (text[first], language[first]), n_words)
+        names = [self.languages[k] if size else UNKNOWN for k, size in zip(counts.argmax(1), sizes)]
+        return names, counts.max(1) / np.maximum(sizes, 1), passages
 
 
 def fit(texts: list[str], labels: list[str], epochs: int = 6, rate: float = 0.5) -> LanguageField:
@@ -203,16 +219,22 @@ def train(docs: DataFrame) -> LanguageField:
 
 
 def language_columns(model: LanguageField, text: str = "text") -> Column:
-    """A struct of lang_pred and score."""
+    """A struct of lang_pred, score and passages (see `LanguageField.label`)."""
+    passage = pa.struct([("lang", pa.string()), ("start", pa.int32()), ("n_chars", pa.int32()), ("n_words", pa.int32())])
 
-    @F.arrow_udf("struct<lang_pred: string, score: double>")
+    @F.arrow_udf(
+        "struct<lang_pred: string, score: double, "
+        "passages: array<struct<lang: string, start: int, n_chars: int, n_words: int>>>"
+    )
     def language(texts: pa.Array) -> pa.Array:
-        names, scores, size = [], [], 500
+        names, scores, passages, size = [], [], [], 500
         for k in range(0, len(texts), size):
             found = model.label(texts[k : k + size].to_pylist())
             names += found[0]
             scores.append(found[1])
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), np.concatenate([[], *scores])], ["lang_pred", "score"])
+            passages += found[2]
+        columns = [pa.array(names, pa.string()), np.concatenate([[], *scores]), pa.array(passages, pa.list_(passage))]
+        return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "passages"])
 
     return language(F.col(text))
 
@@ -222,4 +244,4 @@ def document_language(spark: SparkSession, root: str) -> DataFrame:
     docs = documents(spark, root)
     model = train(docs)
     found = docs.select("doc_id", held_out("doc_id", FOLDS).alias("held_out"), language_columns(model).alias("l"))
-    return found.select("doc_id", "held_out", "l.*")
+    return found.select("doc_id", "held_out", "l.lang_pred", "l.score")

@@ -229,6 +229,18 @@ def test_texts_without_spaces_are_labelled_to_their_end():
 
 
 
+def test_passages_in_a_second_language_are_returned(spark):
+    # Invented text in two made-up languages.
+    parts = ["Kalo mino " * 30, "schp  tzung " * 12]
+    model = language.fit(["kalo mino " * 20, "schp tzung " * 20] * 20, ["aa", "bb"] * 20)
+    docs = spark.createDataFrame([("".join(parts),), (None,)], "text string")
+    mixed, empty = (r.l for r in docs.select(language.language_columns(model).alias("l")).collect())
+    assert [tuple(p) for p in mixed.passages] == [("aa", 0, 300, 60), ("bb", 300, 144, 24)]
+    assert (mixed.lang_pred, mixed.score) == ("aa", pytest.approx(60 / 84))
+    assert (empty.lang_pred, empty.score, empty.passages) == ("und", 0, [])
+
+
+
 def page(text: str, menu: str, tag: str = "div class='content'") -> str:
     return (
         f"<html><head><title>t</title><script>var a='</p>';</script></head><body><ul class=menu><li>{menu}<li>more</ul>"
