@@ -10,8 +10,8 @@ page count once, so they don't make its texts look like the template's.
 Parts that their element or class names as menus, headers, footers, sidebars, notices,
 adverts, forms or comments of readers are never content, however much they vary.
 
-Pages are reduced to counts before rows move, so a host with very many pages is no burden: one
-task sees a host's distinct outlines, not its pages.
+Pages are reduced to counts before rows move, and a host's distinct outlines are merged in groups
+first, so a host with very many pages is no burden: one task sees only the groups' templates.
 
 White space inside a block becomes one space, blocks are joined by line feeds in page order.
 Null and empty pages have an empty text; pages without a host share one wrapper. Repeated pages
@@ -55,6 +55,8 @@ TITLE_TAGS = "h1 h2"
 PAGE_TAGS = ("", "html", "body")
 #: From this share of different texts on, a part varies.
 VARIES = 0.5
+#: Groups in which a host's outlines are merged, before these groups' templates are.
+MERGE_GROUPS = 32
 #: Wrappers that are broadcast at most; beyond that number pages are joined by host.
 BROADCAST_WRAPPERS = 100_000
 
@@ -228,8 +230,8 @@ def content_nodes(template: Node) -> set[int]:
     return kept
 
 
-def induce_wrapper(outlines: pd.DataFrame) -> pd.DataFrame:
-    """For each outline of a host, the numbers of the nodes that hold content.
+def merge_outlines(outlines: pd.DataFrame) -> tuple[Node, list[tuple[str, list[Node]]]]:
+    """The template of all outlines, and for each outline the template nodes of its nodes.
 
     `outlines` has a row for each node with text: host, outline, node, pages, texts, chars.
     """
@@ -240,11 +242,46 @@ def induce_wrapper(outlines: pd.DataFrame) -> pd.DataFrame:
         for row in rows.itertuples():
             node = place[id(nodes[row.node])]
             node.pages, node.texts, node.chars = node.pages + row.pages, node.texts + row.texts, node.chars + row.chars
-        # The tree is kept, as its nodes' ids must stay theirs.
-        placed.append((outline, tree, [place[id(n)] for n in nodes]))
+        placed.append((outline, [place[id(n)] for n in nodes]))
+    return template, placed
+
+
+def outline_of(template: Node) -> tuple[str, list[Node]]:
+    """A tree's outline, and its nodes by number."""
+    nodes, lines = [template], []
+
+    def visit(node: Node, number: int) -> None:
+        for child in node.children:
+            nodes.append(child)
+            lines.append(f"{number} {child.label}")
+            visit(child, len(nodes) - 1)
+
+    visit(template, 0)
+    return "\n".join(lines), nodes
+
+
+def merge_group(outlines: pd.DataFrame) -> pd.DataFrame:
+    """For each outline of a group, the template numbers of its nodes (places).
+
+    The first row also has the template's outline and the counts of its nodes with text.
+    """
+    template, placed = merge_outlines(outlines)
+    merged, nodes = outline_of(template)
+    number = {id(node): k for k, node in enumerate(nodes)}
+    counts = [[k, node.pages, node.texts, node.chars] for k, node in enumerate(nodes) if node.pages]
+    rest = [None] * (len(placed) - 1)
+    return pd.DataFrame({
+        "host": outlines["host"].iloc[0], "part": outlines["part"].iloc[0], "outline": [o for o, _ in placed],
+        "places": [[number[id(n)] for n in own] for _, own in placed], "template": [merged, *rest], "counts": [counts, *rest],
+    })
+
+
+def induce_wrapper(outlines: pd.DataFrame) -> pd.DataFrame:
+    """For each outline of a host, the numbers of the nodes that hold content."""
+    template, placed = merge_outlines(outlines)
     kept = content_nodes(template)
-    content = [[k for k, node in enumerate(nodes) if id(node) in kept] for _, _, nodes in placed]
-    return pd.DataFrame({"host": outlines["host"].iloc[0], "outline": [o for o, _, _ in placed], "content": content})
+    content = [[k for k, node in enumerate(nodes) if id(node) in kept] for _, nodes in placed]
+    return pd.DataFrame({"host": outlines["host"].iloc[0], "outline": [o for o, _ in placed], "content": content})
 
 
 @functools.lru_cache(maxsize=1024)
@@ -291,7 +328,17 @@ def learn_wrappers(pages: DataFrame) -> DataFrame:
     node = ["host", "outline", "node"]
     distinct = found.groupBy(*node, "text").agg(F.count_distinct("page").alias("pages"), F.max("chars").alias("chars"))
     counted = distinct.groupBy(*node).agg(F.sum("pages").alias("pages"), F.count("*").alias("texts"), F.sum("chars").alias("chars"))
-    return counted.groupBy("host").applyInPandas(induce_wrapper, "host string, outline string, content array<int>")
+    parts = counted.withColumn("part", F.pmod(F.xxhash64("outline"), F.lit(MERGE_GROUPS)).cast("int")).groupBy("host", "part")
+    merged = parts.applyInPandas(
+        merge_group, "host string, part int, outline string, places array<int>, template string, counts array<array<long>>"
+    ).checkpoint()
+    templates = merged.where("template is not null").select("host", "part", F.col("template").alias("outline"), "counts")
+    nodes = templates.select("host", "outline", F.explode("counts").alias("c"))
+    nodes = nodes.select("host", "outline", *(F.col("c")[k].alias(c) for k, c in enumerate(("node", "pages", "texts", "chars"))))
+    wrappers = nodes.groupBy("host").applyInPandas(induce_wrapper, "host string, outline string, content array<int>")
+    kept = templates.join(wrappers, ["host", "outline"]).select("host", "part", "content")
+    own = F.filter(F.sequence(F.lit(0), F.size("places") - 1), lambda k: F.array_contains("content", F.get("places", k)))
+    return merged.join(kept, ["host", "part"]).select("host", "outline", own.alias("content"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -276,6 +276,19 @@ def test_recurring_headings_and_copied_pages_keep_their_blocks(spark):
     assert found[59] == found[0]
 
 
+def test_outlines_of_a_host_are_merged_in_groups(spark, monkeypatch):
+    """The texts are those that a single merge of all outlines gives."""
+    rows = [(k, "http://a.example", f"<body><p>Our site</p><div class=text><h1>T{k}</h1><p>{prose(30)}<{tag}>{k}</{tag}></div><b>us</b>")
+            for k, tag in enumerate(["pre", "ul", "ol", "dl", "table", "h3", "h4", "h5"] * 8)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = sorted(page_text.extract_text(pages).collect())
+    parts = page_text.learn_wrappers(pages)
+    assert parts.count() == 8 and page_text.MERGE_GROUPS > 1
+    monkeypatch.setattr(page_text, "MERGE_GROUPS", 1)
+    assert found == sorted(page_text.extract_text(pages).collect())
+    assert all(r.text.startswith(f"T{r.page_id}\n") for r in found)
+
+
 def test_url_rules_and_templates(spark):
     urls = ["http://X.Example.ORG/es/1", "http://example.org/en/12", "http://a.org/q", "https://n.net?x", None, "nourl", "http://c.com/de/4#f"]
     rules = (*url_templates.RULES, url_templates.Rule("mix.net", "/bad/1", "block"), url_templates.Rule("mix.net", "/good/1", "allow"))
