@@ -9,9 +9,9 @@ sketch finds is verified by counting all of the item's shingles in the document.
 The documents are read once for each block of items, and only sketches of a bounded number of
 items are broadcast; documents are never shuffled to find matches.
 
-Texts are lower-cased and parted at ASCII white space. A text with fewer words than a shingle
-has one shingle, the whole sequence, so such an item is found only where it is the whole
-document. Null and empty texts have none and match nothing. Repeated document rows match alike
+Texts are lower-cased and parted at ASCII white space. An item with fewer words than a shingle
+has one shingle, the whole sequence, and documents are also cut into runs of such items' lengths,
+so it is found wherever its words stand together. Null and empty texts have none and match nothing. Repeated document rows match alike
 and give one result row for each document id, text and item.
 """
 
@@ -30,20 +30,26 @@ CONTAINMENT = 0.8
 BLOCK_ITEMS = 20_000
 
 
-def shingles(text: Column, width: int = SHINGLE_WORDS) -> Column:
-    """The hashes of a text's word shingles, repeats included."""
+def shingles(text: Column, widths: list[int]) -> Column:
+    """The hashes of a text's runs of so many words, repeats included."""
 
     def hashes(words: Column) -> Column:
-        short = F.when(F.size(words) > 0, F.array(F.xxhash64(words))).otherwise(F.array().cast("array<bigint>"))
-        return F.when(F.size(words) < width, short).otherwise(window_hashes(words, width))
+        none = F.array().cast("array<bigint>")
+        return F.concat(*(F.when(F.size(words) >= k, window_hashes(words, k)).otherwise(none) for k in widths))
 
-    return let(word_hashes(F.lower(F.coalesce(text, F.lit("")))), hashes)
+    return let(_words(text), hashes)
+
+
+def _words(text: Column) -> Column:
+    return word_hashes(F.lower(F.coalesce(text, F.lit(""))))
 
 
 def sketch_items(items: DataFrame, threshold: float = CONTAINMENT, width: int = SHINGLE_WORDS) -> DataFrame:
-    """item_id, item (its sorted distinct shingles), n_shingles, and sketch, of items with words."""
-    sized = items.select("item_id", F.sort_array(F.array_distinct(shingles(F.col("text"), width))).alias("item"))
-    sized = sized.withColumn("n_shingles", F.size("item")).where("n_shingles > 0")
+    """item_id, run (words in a shingle), item (its sorted distinct shingles), n_shingles, and sketch, of items with words."""
+    sized = items.select("item_id", "text", F.least(F.size(_words(F.col("text"))), F.lit(width)).alias("run"))
+    own = F.coalesce(*(F.when(F.col("run") == k, shingles(F.col("text"), [k])) for k in range(1, width + 1)))
+    sized = sized.where("run > 0").select("item_id", "run", F.sort_array(F.array_distinct(own)).alias("item"))
+    sized = sized.withColumn("n_shingles", F.size("item"))
     largest = F.pow(F.lit(2), F.floor(F.log2("n_shingles")) + 1) - 1
     may_lack = F.floor(largest * F.lit(1 - threshold) + F.lit(1e-9)).cast("int")
     return sized.withColumn("sketch", F.slice("item", 1, may_lack + 1))
@@ -58,7 +64,8 @@ def find_items(
     """
     sketched = sketch_items(items, threshold, width).checkpoint()
     blocks = max(-(-sketched.count() // BLOCK_ITEMS), 1)
-    shingled = docs.select("doc_id", *row_key(), shingles(F.col("text"), width).alias("own"))
+    widths = sorted(r.run for r in sketched.select("run").distinct().collect()) or [width]
+    shingled = docs.select("doc_id", *row_key(), shingles(F.col("text"), widths).alias("own"))
     shingled = shingled.select("*", F.explode("own").alias("hash"))
 
     def search(block: int) -> DataFrame:

@@ -144,6 +144,13 @@ def test_items_inside_long_documents(spark):
     assert decontamination.find_items(table(spark), benchmark.limit(0)).isEmpty()
 
 
+def test_short_items_inside_longer_documents(spark):
+    items = spark.createDataFrame([(1, "Zebra"), (2, "two zebras run"), (3, prose(30))], "item_id long, text string")
+    docs = table(spark, [(1, f"{BASE} zebra {BASE}"), (2, f"{BASE} Two\nzebras run"), (3, "two zebras"), (4, "run two zebras")])
+    found = decontamination.find_items(docs, items).collect()
+    assert {(r.doc_id, r.item_id, r.containment) for r in found} == {(1, 1, 1.0), (2, 2, 1.0)}
+
+
 def test_ngram_probabilities_sum_to_one(spark):
     rows = [(k, " ".join(RANDOM.choices(WORDS[:12], k=60))) for k in range(40)] + [(90, None), (91, "")]
     trie = ngram_trie.train(table(spark, rows), shared_folder(spark, "test-ngrams"))
