@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portico.llm.common import documents
-from portico.llm.pretokens import ChunkEncoder
+from portico.llm.pretokens import ChunkEncoder, Spelling, pack
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 #: How the vocabulary's texts are split before merging.
@@ -82,8 +82,9 @@ class ByteBPE:
     def __init__(self, ranks: bytes):
         pairs = [line.split() for line in ranks.splitlines() if line]
         by_rank = sorted((int(rank), base64.b64decode(token)) for token, rank in pairs)
-        self.ids = np.array([rank for rank, _ in by_rank], dtype="<u4")
-        self.tokens = dict(by_rank)
+        if [rank for rank, _ in by_rank] != list(range(len(by_rank))):
+            raise ValueError("ranks must count up from 0 without gaps")
+        self.decode = Spelling([token for _, token in by_rank])
         self.whole = {token: np.uint32(rank).tobytes() for rank, token in by_rank}
         self.model = sentencepiece.SentencePieceProcessor(
             model_proto=sentencepiece_model([token for _, token in by_rank])
@@ -92,14 +93,15 @@ class ByteBPE:
         self.encode = ChunkEncoder(self._encode_chunks)
 
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        pieces = [[piece.encode() for piece in self.split(chunk)] for chunk in chunks]
+        # A word of letters, with or without a space before it, is one match of the pattern.
+        pieces = [
+            [chunk.encode()] if chunk[chunk[:1] == " " :].isalpha() else [p.encode() for p in self.split(chunk)]
+            for chunk in chunks
+        ]
         rare = list({p for own in pieces for p in own if p not in self.whole})
-        merged = self.model.encode([_as_text(p) for p in rare], num_threads=1)
-        ids = {p: self.ids[found].tobytes() for p, found in zip(rare, merged)}
-        return [b"".join(self.whole.get(p) or ids[p] for p in own) for own in pieces]
-
-    def decode(self, packed: bytes) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(packed, "<u4").tolist()))
+        merged = pack(self.model.encode(list(map(_as_text, rare)), num_threads=1), "<u4")
+        ids = dict(zip(rare, merged))
+        return [b"".join([self.whole.get(p) or ids[p] for p in own]) for own in pieces]
 
 
 @functools.lru_cache(maxsize=2)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from portico.llm.common import documents, shared_folder
-from portico.llm.pretokens import ChunkEncoder
+from portico.llm.pretokens import ChunkEncoder, pack
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
@@ -46,11 +46,10 @@ def _encoder(definition: bytes) -> tuple[ChunkEncoder, np.dtype]:
     tokenizer.encode_special_tokens = True
     kind = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
 
-    def encode(chunks: list[str]) -> Iterator[bytes]:
-        for coded in tokenizer.encode_batch_fast(chunks, add_special_tokens=False):
-            yield np.array(coded.ids, dtype=kind).tobytes()
+    def encode(chunks: list[str]) -> list[bytes]:
+        return pack([coded.ids for coded in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)], kind)
 
-    return ChunkEncoder(encode), kind
+    return ChunkEncoder(encode, kind), kind
 
 
 class SequenceWriter:
