@@ -1,7 +1,7 @@
 """Segmentation jobs: which doors behave alike?
 
 The five rounded behaviour metrics are standardized across doors and cached; k-means,
-DBSCAN and Gaussian-mixture searches score every trial by mean silhouette, the best
+DBSCAN, HDBSCAN and Gaussian-mixture searches score every trial by mean silhouette, the best
 mixture's labels are written back to the stored behaviour table by one keyed update,
 and the segments are profiled. Every fit is a distributed job over the cached
 features; the trials of one search advance together (see the kmeans and gmm modules).
@@ -29,6 +29,7 @@ from pyspark.sql.types import (
 
 from portico.operators import dbscan as db
 from portico.operators import gmm, kmeans
+from portico.operators import hdbscan as hdb
 from portico.operators.behavior import METRIC_COLUMNS
 from portico.operators.cluster_metrics import (
     davies_bouldin_calinski,
@@ -44,7 +45,7 @@ from portico.sources.warehouse import Warehouse
 
 Z = [f"z_{m}" for m in METRIC_COLUMNS]
 DBSCAN_EPS, DBSCAN_MIN_SAMPLES = 0.8, 10
-TRIALS = {"kmeans": 50, "dbscan": 80, "gmm": 60}
+TRIALS = {"kmeans": 50, "dbscan": 80, "hdbscan": 60, "gmm": 60}
 KMEANS_RESTARTS = 10
 SEED = 42
 COVARIANCES = ["full", "tied", "diag", "spherical"]
@@ -238,6 +239,9 @@ def sample_trials(algorithm: str, n: int, seed: int = SEED) -> list[dict]:
             )
         elif algorithm == "dbscan":
             out.append({"eps": float(rng.uniform(0.05, 3.0)), "min_samples": int(rng.integers(2, 21))})
+        elif algorithm == "hdbscan":
+            sizes = {"min_cluster_size": int(rng.integers(5, 51)), "min_samples": int(rng.integers(1, 21))}
+            out.append(sizes | {"cluster_selection_epsilon": float(rng.uniform(0, 1))})
         else:
             raise ValueError(algorithm)
     return out
@@ -333,6 +337,17 @@ def dbscan_search(z: DataFrame, n_trials: int = TRIALS["dbscan"], seed: int = SE
     return SearchResult("dbscan", params, [scores[nm] for nm in names], labels)
 
 
+def hdbscan_search(z: DataFrame, n_trials: int = TRIALS["hdbscan"], seed: int = SEED) -> SearchResult:
+    params = sample_trials("hdbscan", n_trials, seed)
+    settings = [hdb.Setting(t, p["min_cluster_size"], p["min_samples"], p["cluster_selection_epsilon"]) for t, p in enumerate(params)]
+    found = hdb.hdbscan_groups(z, Z, settings)
+    names = [f"hdbscan:{t}" for t in range(n_trials)]
+    labeled = found.select(F.concat(F.lit("hdbscan:"), "grp").alias("labeling"), "door_id", F.col("cluster").alias("label"))
+    labels = renumber_by_smallest_key(labeled).persist()
+    scores = _score_labelings(z, labels, names)
+    return SearchResult("hdbscan", params, [scores[nm] for nm in names], labels)
+
+
 def kmeans_segments(spark: SparkSession, root: str) -> DataFrame:
     """Best k-means labelling by silhouette search."""
     z = standardized_behavior_features(spark, root).persist()
@@ -340,6 +355,12 @@ def kmeans_segments(spark: SparkSession, root: str) -> DataFrame:
     return res.best_labels().select("door_id", F.col("label").alias("cluster"))
 
 
+def hdbscan_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Best hierarchical density labelling by silhouette search; noise is -1."""
+    z = standardized_behavior_features(spark, root).persist()
+    return hdbscan_search(z).best_labels().select("door_id", F.col("label").alias("cluster"))
+
+
 def gmm_segments(spark: SparkSession, root: str) -> DataFrame:
     """Best Gaussian-mixture labelling by silhouette search, with its posterior."""
     z = standardized_behavior_features(spark, root).persist()
@@ -359,7 +380,7 @@ TRIALS_SCHEMA = StructType(
 
 
 def run_searches(z: DataFrame) -> dict[str, SearchResult]:
-    return {"kmeans": kmeans_search(z), "dbscan": dbscan_search(z), "gmm": gmm_search(z)}
+    return {"kmeans": kmeans_search(z), "dbscan": dbscan_search(z), "hdbscan": hdbscan_search(z), "gmm": gmm_search(z)}
 
 
 def cluster_search_trials(spark: SparkSession, root: str) -> DataFrame:

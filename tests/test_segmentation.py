@@ -213,3 +213,13 @@ def test_door_type_environment_and_density_are_compared(spark, sf0001):
     noise = job.dbscan_noise_summary(spark, sf0001).first()
     assert rows["dbscan"].points == segments.where("cluster >= 0").count() == noise.doors - noise.noise_doors
     assert rows["dbscan"].clusters == noise.clusters
+
+
+def test_hierarchical_search_finds_six_groups_and_marks_one_best(spark):
+    ids, x, truth = six_groups()
+    res = job.hdbscan_search(frame(spark, ids, x), n_trials=8)
+    best = {r.door_id: r.label for r in res.best_labels().collect()}
+    kept = [i for i in ids if best[i] >= 0]
+    assert len(kept) > 0.9 * len(ids)
+    assert same_partition([best[i] for i in kept], [t for i, t in zip(ids, truth) if best[i] >= 0])
+    assert [row[4] for row in res.trials()].count(True) == 1
