@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portico.llm.common import documents
-from portico.llm.pretokens import ChunkEncoder, Spelling, pack
+from portico.llm.pretokens import ChunkEncoder, Spelling, in_slices, pack
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 #: How the vocabulary's texts are split before merging.
@@ -119,11 +119,11 @@ def bpe_columns(spark: SparkSession, ranks_path: str) -> tuple[Callable[[Column]
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.array(_worker_bpe(ranks.value).encode(texts.to_pylist()), pa.binary())
+        return in_slices(texts, _worker_bpe(ranks.value).encode)
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        return pa.array(map(_worker_bpe(ranks.value).decode, ids.to_pylist()), pa.binary())
+        return pa.array((_worker_bpe(ranks.value).decode(own.as_py()) for own in ids), pa.binary())
 
     return lambda text: encode(F.coalesce(text, F.lit(""))), decode
 

@@ -83,6 +83,13 @@ def select_rows(docs: DataFrame, named: DataFrame, how: str) -> DataFrame:
     return kept.select(*docs.columns)
 
 
+def stored(rows: DataFrame, job: str) -> DataFrame:
+    """`rows`, written once and read back, so that Spark knows their size when it plans joins."""
+    folder = shared_folder(rows.sparkSession, job)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def shared_folder(spark: SparkSession, job: str) -> str:
     """A new folder's URI for one run of `job` in the session's shared checkpoint folder."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

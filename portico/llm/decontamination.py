@@ -6,8 +6,8 @@ smallest shingle hashes, as many as the partition's largest item may lack and on
 document that holds the item holds at least one hash of the sketch: no match is missed. What a
 sketch finds is verified by counting all of the item's shingles in the document.
 
-The documents are read once for each block of items, and only sketches of a bounded number of
-items are broadcast; documents are never shuffled to find matches.
+The documents are read once for each block of items, and only the sketches' hashes of a bounded
+number of shingles are broadcast. The items' shingles are joined to what the sketches find.
 
 Texts are lower-cased and parted at ASCII white space. An item with fewer words than a shingle
 has one shingle, the whole sequence, and documents are also cut into runs of such items' lengths,
@@ -22,12 +22,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portico.llm.common import ROW_KEY, documents, let, row_key, select_rows, window_hashes, word_hashes
+from portico.llm.common import ROW_KEY, documents, let, row_key, select_rows, stored, window_hashes, word_hashes
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
-#: Items whose sketches and shingles are broadcast together: some tens of MB for long items.
-BLOCK_ITEMS = 20_000
+#: Sketch hashes that are broadcast together: some tens of MB.
+BLOCK_HASHES = 1_000_000
 
 
 def shingles(text: Column, widths: list[int]) -> Column:
@@ -62,17 +62,18 @@ def find_items(
 
     id_hash, text_hash, doc_id, item_id, n_shingles, n_found and containment.
     """
-    sketched = sketch_items(items, threshold, width).checkpoint()
-    blocks = max(-(-sketched.count() // BLOCK_ITEMS), 1)
+    sketched = stored(sketch_items(items, threshold, width), "sketches")
+    hashes = sketched.select("item_id", F.xxhash64("item").alias("item_hash"), F.explode("sketch").alias("hash"))
+    blocks = max(-(-hashes.count() // BLOCK_HASHES), 1)
     widths = sorted(r.run for r in sketched.select("run").distinct().collect()) or [width]
     shingled = docs.select("doc_id", *row_key(), shingles(F.col("text"), widths).alias("own"))
-    shingled = shingled.select("*", F.explode("own").alias("hash"))
+    shingled = shingled.select("*", F.explode(F.array_distinct("own")).alias("hash"))
+    whole = sketched.select(F.xxhash64("item").alias("item_hash"), "item", "n_shingles").dropDuplicates(["item_hash"])
 
     def search(block: int) -> DataFrame:
-        part = sketched.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block)
-        hashes = part.select("item_id", "item", "n_shingles", F.explode("sketch").alias("hash"))
+        part = hashes.where(F.pmod(F.xxhash64("hash"), F.lit(blocks)) == block)
         found = F.size(F.array_intersect("own", "item"))
-        hits = shingled.join(F.broadcast(hashes), "hash").withColumn("n_found", found)
+        hits = shingled.join(F.broadcast(part), "hash").join(whole, "item_hash").withColumn("n_found", found)
         return hits.where(F.col("n_found") >= F.col("n_shingles") * F.lit(threshold) - F.lit(1e-9))
 
     hits = reduce(DataFrame.union, map(search, range(blocks)))
@@ -88,4 +89,5 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, **settings) -> DataFrame:
     """`docs` without those that hold an item."""
-    return select_rows(docs, find_items(docs, items, **settings), "left_anti")
+    found = find_items(docs, items, **settings).select(*ROW_KEY).distinct()
+    return select_rows(docs, stored(found, "leaks"), "left_anti")

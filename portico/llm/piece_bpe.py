@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portico.llm.common import documents
-from portico.llm.pretokens import ChunkEncoder, Memory, Spelling
+from portico.llm.pretokens import ChunkEncoder, Memory, Spelling, in_slices
 
 MODEL_FILE = "piece_bpe_32k.model"
 #: How pieces write a space.
@@ -215,10 +215,10 @@ def encode_documents(docs: DataFrame, model_path: str, *carried: str) -> DataFra
     @F.arrow_udf("ids binary, decoded binary, listed binary")
     def code(texts: pa.Array) -> pa.Array:
         bpe = _worker_bpe(model.value)
-        ids = bpe.encode(texts.to_pylist())
-        listed = map(_numerals(len(bpe.spell.sizes)), ids)
-        columns = [ids, list(map(bpe.decode, ids)), [text[:-1] for text in listed]]
-        return pa.StructArray.from_arrays([pa.array(c, pa.binary()) for c in columns], ["ids", "decoded", "listed"])
+        ids, listed = in_slices(texts, bpe.encode), _numerals(len(bpe.spell.sizes))
+        decoded = pa.array((bpe.decode(own.as_py()) for own in ids), pa.binary())
+        numbers = pa.array((listed(own.as_py())[:-1] for own in ids), pa.binary())
+        return pa.StructArray.from_arrays([ids, decoded, numbers], ["ids", "decoded", "listed"])
 
     coded = docs.select("doc_id", *carried, code(F.coalesce("text", F.lit(""))).alias("coded"))
     return coded.select("doc_id", *carried, "coded.*")

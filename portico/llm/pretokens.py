@@ -16,9 +16,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Chunks that a worker remembers from lately read texts, and as many from before those.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 #: Texts split up at a time, which bounds memory.
-TEXTS = 1000
+TEXTS = 500
 #: Ids spelled at a time, which bounds memory.
 SPELLED = 1 << 17
 
@@ -43,6 +43,12 @@ def pack(ids: list[list[int]], kind: np.dtype) -> list[bytes]:
     return [packed[a:b] for a, b in zip([0, *ends], ends)]
 
 
+def in_slices(texts: pa.Array, encode: Callable[[list[str]], list[bytes]]) -> pa.Array:
+    """What `encode` gives for the texts, of which only a few are Python objects at a time."""
+    parts = [pa.array(encode(texts.slice(k, TEXTS).to_pylist()), pa.binary()) for k in range(0, len(texts), TEXTS)]
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
+
+
 class Memory:
     """What a function gave for strings used lately. When full, those unused for the longest time go."""
 

@@ -15,6 +15,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from portico.llm import (
@@ -308,6 +309,59 @@ def test_url_rules_and_templates(spark):
     assert {got[k].verdict for k in range(37, 67)} == {"allow"}
 
 
+def plain_purity(pages: list[tuple]) -> dict[int, float]:
+    """Walk down each host's tree: (id, host, segments, blocked) to the share of blocked pages."""
+    found = {}
+
+    def smoothed(rows: list[tuple], wider: float) -> float:
+        labels = [r[3] for r in rows if r[3] is not None]
+        return (sum(labels) + url_templates.SMOOTHING * wider) / (len(labels) + url_templates.SMOOTHING)
+
+    def down(rows: list[tuple], level: int, purity: float) -> None:
+        found.update((r[0], purity) for r in rows)
+        deeper = [r for r in rows if len(r[2]) > level]
+        rest, branches = [], {}
+        for r in deeper:
+            branches.setdefault(r[2][level], []).append(r)
+        for own in branches.values():
+            labels = [r[3] for r in own if r[3] is not None]
+            others = smoothed([r for r in deeper if r not in own], purity)
+            differs = not labels or abs(sum(labels) / len(labels) - others) > 2 * (others * (1 - others) / len(labels)) ** 0.5
+            if len(own) >= url_templates.SUPPORT and differs:
+                (down if len(own) >= 3 else found.update)(own, level + 1, smoothed(own, purity))
+            else:
+                rest += own
+        if len(rest) >= 3:
+            down(rest, level + 1, smoothed(rest, purity))
+        else:
+            found.update((r[0], smoothed(rest, purity)) for r in rest)
+
+    for host in {r[1] for r in pages}:
+        rows = [r for r in pages if r[1] == host]
+        labels = [r[3] for r in rows if r[3] is not None]
+        down(rows, 0, sum(labels) / len(labels) if labels else 0.0)
+    return found
+
+
+def test_template_tree_equals_a_plain_one(spark):
+    pages = []
+    for k in range(400):
+        host, depth = RANDOM.choice(["a.net", "b.net", "c.net"]), RANDOM.randint(0, 6)
+        parts = [RANDOM.choice(["x", "y", "z", str(RANDOM.randint(0, 99))]) for _ in range(depth)]
+        bad = None if host == "c.net" or RANDOM.random() < 0.5 else ("y" in parts[:2] or len(parts) > 5)
+        pages.append((k, host, parts, bad))
+    rows = [(k, f"http://{host}/{'/'.join(parts)}", bad) for k, host, parts, bad in pages]
+    table = spark.createDataFrame(rows, "page_id long, url string, bad boolean")
+    found = {r.page_id: r for r in url_templates.judge_pages(table, (), F.col("bad")).collect()}
+    want = plain_purity(pages)
+    assert {k: r.purity for k, r in found.items()} == pytest.approx(want)
+    assert {found[k].verdict for k, host, _, _ in pages if host == "c.net"} == {"allow"}
+    assert {r.verdict for r in found.values()} == {"allow", "block"}
+    alone = url_templates.judge_pages(table.where("url like 'http://a.net%'"), (), F.col("bad")).collect()
+    assert {r.page_id: r.purity for r in alone} == pytest.approx({k: want[k] for k, host, _, _ in pages if host == "a.net"})
+    assert url_templates.judge_pages(table.limit(0)).isEmpty()
+
+
 @pytest.mark.parametrize(
     "job",
     [
