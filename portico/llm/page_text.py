@@ -23,6 +23,7 @@ from __future__ import annotations
 import functools
 import html as entities
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -31,12 +32,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from portico.llm.common import stored
+
 #: Elements without text for readers; their content is skipped.
-HIDDEN = "script style noscript template iframe object svg math head title textarea select option canvas audio video"
+HIDDEN = "script style noscript template iframe object svg annotation head title textarea select option canvas audio video"
 #: Elements inside a line of text.
 INLINE = (
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark meter output "
-    "progress q s samp small span strike strong sub sup time tt u var wbr br"
+    "progress q s samp small span strike strong sub sup time tt u var wbr br "
+    "math semantics mfrac mi mn mo mover mroot mrow msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover"
 )
 #: Elements and class, id or role words of parts that aren't the article.
 ASIDE_TAGS = "nav footer aside form button dialog menu"
@@ -57,25 +61,28 @@ PAGE_TAGS = ("", "html", "body")
 VARIES = 0.5
 #: Groups in which a host's outlines are merged, before these groups' templates are.
 MERGE_GROUPS = 32
-#: Wrappers that are broadcast at most; beyond that number pages are joined by host.
-BROADCAST_WRAPPERS = 100_000
-
-_HIDDEN, _INLINE, _ASIDE_TAGS, _ASIDE_WORDS, _MAIN, _BLOCKS, _TITLES = (
-    frozenset(x.split()) for x in (HIDDEN, INLINE, ASIDE_TAGS, ASIDE_WORDS, MAIN_TAGS, BLOCK_TAGS, TITLE_TAGS)
+#: Words that, at an end of a compound name, tell the state of what holds an aside.
+STATE_WORDS = "has no with without hide show is open closed enabled disabled active visible hidden"
+#: Words that page builders put into the names of every part.
+BUILDER_WORDS = "widget widgets"
+
+_HIDDEN, _INLINE, _ASIDE_TAGS, _ASIDE_WORDS, _MAIN, _BLOCKS, _TITLES, _STATES, _BUILDERS = (
+    frozenset(x.split())
+    for x in (HIDDEN, INLINE, ASIDE_TAGS, ASIDE_WORDS, MAIN_TAGS, BLOCK_TAGS, TITLE_TAGS, STATE_WORDS, BUILDER_WORDS)
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: What an element's start closes, if open in the same parent.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
-_MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL
-)
+#: The start of a comment, a declaration, or a tag with its attributes. A quotation mark without its
+#: partner ends the match, which can happen once for either kind, so reading takes linear time.
+_MARKUP = re.compile(r"""<!--|<[!?]|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)""")
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 
 
 def _label(tag: str, attributes: str) -> str:
     """Tag and names, without the digits that tell single items apart."""
     names = " ".join(a or b or c for a, b, c in _NAMED.findall(attributes)) if "=" in attributes else ""
-    return " ".join([tag, *re.findall(r"[a-z]+", names.lower())])
+    return " ".join([tag, *re.findall(r"[a-z]+(?:[-_]+[a-z]+)*", names.lower())])
 
 
 def parse(page: str | None) -> tuple[str, list[tuple[int, str]]]:
@@ -86,6 +93,7 @@ def parse(page: str | None) -> tuple[str, list[tuple[int, str]]]:
     page = page or ""
     nodes, numbers = [(-1, "")], {}
     stack, blocks, text, at, n = [("", 0)], [], [], 0, len(page)
+    opened: Counter[str] = Counter()
 
     def end_block() -> None:
         joined = " ".join(entities.unescape("".join(text)).split())
@@ -99,11 +107,18 @@ def parse(page: str | None) -> tuple[str, list[tuple[int, str]]]:
             text.append(page[at:])
             break
         text.append(page[at : found.start()])
-        at, tag = found.end(), (found[2] or "").lower()
+        comment = found[0] == "<!--"
+        end = page.find("-->" if comment else ">", found.end())
+        if end < 0:
+            # An open comment hides what follows; an open tag is none.
+            text.append("" if comment else page[found.start() :])
+            break
+        at, tag = end + (3 if comment else 1), (found[2] or "").lower()
         if not tag:
             continue
+        attributes = page[found.start(3) : end]
         if tag in _HIDDEN:
-            if not found[1] and not found[3].endswith("/"):
+            if not found[1] and not attributes.endswith("/"):
                 closing = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(page, at)
                 at = closing.end() if closing else n
         elif tag in _INLINE:
@@ -112,18 +127,20 @@ def parse(page: str | None) -> tuple[str, list[tuple[int, str]]]:
         else:
             end_block()
             if found[1]:
-                if any(open_ == tag for open_, _ in stack):
-                    while stack.pop()[0] != tag:
-                        pass
+                if opened[tag]:
+                    while (closed := stack.pop()[0]) != tag:
+                        opened[closed] -= 1
+                    opened[tag] -= 1
             else:
                 if stack[-1][0] == "p" or stack[-1][0] in _CLOSES.get(tag, ()):
-                    stack.pop()
-                key = (stack[-1][1], _label(tag, found[3]))
+                    opened[stack.pop()[0]] -= 1
+                key = (stack[-1][1], _label(tag, attributes))
                 if key not in numbers:
                     numbers[key] = len(nodes)
                     nodes.append(key)
                 if tag not in _VOID:
                     stack.append((tag, numbers[key]))
+                    opened[tag] += 1
     end_block()
     return "\n".join(f"{parent} {label}" for parent, label in nodes[1:]), blocks
 
@@ -135,9 +152,6 @@ class Node:
         self.label, self.children = label, []
         self.pages = self.texts = self.chars = 0
 
-    def varying(self) -> int:
-        return self.chars + sum(c.varying() for c in self.children if not is_aside(c.label))
-
     @property
     def tag(self) -> str:
         return self.label.split(" ")[0]
@@ -145,26 +159,49 @@ class Node:
     def varies(self) -> bool:
         return self.texts >= VARIES * self.pages
 
-    def titled(self) -> bool:
-        """Whether a title that varies stands in it."""
-        if is_aside(self.label):
-            return False
-        return self.tag in _TITLES and self.pages > 1 and self.varies() or any(c.titled() for c in self.children)
+
+def walk(root: Node) -> list[Node]:
+    """A tree's nodes, each before those in it."""
+    found, open_ = [], [root]
+    while open_:
+        found.append(open_.pop())
+        open_ += reversed(found[-1].children)
+    return found
 
 
-def is_container(node: Node) -> bool:
-    """Whether a whole article may stand in it: most of its text is in blocks of their own.
+def measure(template: Node) -> None:
+    """Set for every node what the nodes in it tell.
 
-    A table is one only if it lays out the page, with further blocks in its cells.
+    `varying`: characters of varying text outside asides. `titled`: whether a title that varies
+    stands in it. `container`: whether a whole article may stand in it, because most of its text is
+    in blocks of their own; a table is one only if it lays out the page, with further blocks in its cells.
     """
-    if is_aside(node.label) or node.tag in _BLOCKS or 2 * node.chars > node.varying():
-        return False
-    return node.tag not in ("table", "thead", "tbody", "tfoot", "tr") or any(map(is_container, node.children))
+    for node in reversed(walk(template)):
+        aside = is_aside(node.label)
+        node.varying = node.chars + sum(c.varying for c in node.children if not is_aside(c.label))
+        title = node.tag in _TITLES and node.pages > 1 and node.varies()
+        node.titled = not aside and (title or any(c.titled for c in node.children))
+        holds = not aside and node.tag not in _BLOCKS and 2 * node.chars <= node.varying
+        layout = node.tag not in ("table", "thead", "tbody", "tfoot", "tr") or any(c.container for c in node.children)
+        node.container = holds and layout
 
 
+def names_aside(name: str) -> bool:
+    """Whether a class, id or role is that of an aside: one of its words, or a compound that starts or ends with one.
+
+    Compounds that tell a state, like has-sidebar or comments-open, name the page around it.
+    """
+    words = re.split("[-_]+", name)
+    if len(words) == 1:
+        return name in _ASIDE_WORDS
+    ends = {words[0], words[-1]}
+    return not ends & _STATES and bool(ends & _ASIDE_WORDS - _BUILDERS)
+
+
+@functools.lru_cache(maxsize=65536)
 def is_aside(label: str) -> bool:
     tag, *names = label.split(" ")
-    return tag in _ASIDE_TAGS or not _ASIDE_WORDS.isdisjoint(names) and tag not in ("html", "body", *_MAIN)
+    return tag in _ASIDE_TAGS or tag not in ("html", "body", *_MAIN) and any(map(names_aside, names))
 
 
 def tree_of(outline: str) -> tuple[Node, list[Node]]:
@@ -177,56 +214,68 @@ def tree_of(outline: str) -> tuple[Node, list[Node]]:
     return nodes[0], nodes
 
 
-def match_trees(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
+def match_trees(a: Node, b: Node) -> list[tuple[Node, Node]]:
     """The largest order-preserving matching of two trees' nodes, from equal roots down."""
     if a.label != b.label:
-        return 0, []
-    best = [[(0, [])] * (len(b.children) + 1) for _ in range(len(a.children) + 1)]
-    for i, x in enumerate(a.children, 1):
-        for j, y in enumerate(b.children, 1):
-            size, pairs = match_trees(x, y)
-            here = (best[i - 1][j - 1][0] + size, best[i - 1][j - 1][1] + pairs)
-            best[i][j] = max(here, best[i - 1][j], best[i][j - 1], key=lambda m: m[0])
-    size, pairs = best[-1][-1]
-    return size + 1, [(a, b), *pairs]
+        return []
+    alike = [(a, b)]
+    for x, y in alike:  # grows as it is read
+        alike += [(c, d) for c in x.children for d in y.children if c.label == d.label]
+    sizes: dict[tuple[int, int], int] = {}
+    chosen: dict[tuple[int, int], list[tuple[Node, Node]]] = {}
+    for x, y in reversed(alike):
+        best = [[0] * (len(y.children) + 1) for _ in range(len(x.children) + 1)]
+        for i, c in enumerate(x.children, 1):
+            for j, d in enumerate(y.children, 1):
+                best[i][j] = max(best[i - 1][j - 1] + sizes.get((id(c), id(d)), 0), best[i - 1][j], best[i][j - 1])
+        i, j, pairs = len(x.children), len(y.children), []
+        while i and j:
+            c, d = x.children[i - 1], y.children[j - 1]
+            own = sizes.get((id(c), id(d)), 0)
+            if own and best[i][j] == best[i - 1][j - 1] + own:
+                pairs.append((c, d))
+                i, j = i - 1, j - 1
+            elif best[i][j] == best[i - 1][j]:
+                i -= 1
+            else:
+                j -= 1
+        sizes[id(x), id(y)], chosen[id(x), id(y)] = best[-1][-1] + 1, pairs
+    found = [(a, b)]
+    for x, y in found:
+        found += chosen[id(x), id(y)]
+    return found
 
 
 def merge(template: Node, tree: Node) -> dict[int, Node]:
     """Align `tree` with the template and add what is new; template nodes by id(tree node)."""
-    place = {id(b): a for a, b in match_trees(template, tree)[1]}
-
-    def add(node: Node) -> None:
+    place = {id(b): a for a, b in match_trees(template, tree)}
+    for node in walk(tree):
         for child in node.children:
             if id(child) not in place:
                 place[id(child)] = Node(child.label)
                 place[id(node)].children.append(place[id(child)])
-            add(child)
-
-    add(tree)
     return place
 
 
 def content_nodes(template: Node) -> set[int]:
     """The ids of template nodes whose text is content."""
-    root, most = template, template.varying() / 2
-    while root.tag != "article" and (inner := [c for c in root.children if is_container(c) and c.varying() > most]):
+    measure(template)
+    root, most = template, template.varying / 2
+    while root.tag != "article" and (inner := [c for c in root.children if c.container and c.varying > most]):
         beside = [c for c in root.children if c is not inner[0] and (c.tag != "header" or root.tag not in PAGE_TAGS)]
-        if any(c.titled() for c in beside):
+        if any(c.titled for c in beside):
             break
         root = inner[0]
-    kept = set()
-
-    def visit(node: Node, within: bool, article: bool) -> None:
-        own_header = article or within and root.tag not in PAGE_TAGS and node.titled()
+    kept, open_ = set(), [(template, False, False)]
+    while open_:
+        node, within, article = open_.pop()
+        own_header = article or within and root.tag not in PAGE_TAGS and node.titled
         if is_aside(node.label) or node.tag == "header" and not own_header:
-            return
+            continue
         within, article = within or node is root, article or node.tag in _MAIN
         if within or node.varies():
             kept.add(id(node))
-        for child in node.children:
-            visit(child, within, article)
-
-    visit(template, False, False)
+        open_ += [(child, within, article) for child in node.children]
     return kept
 
 
@@ -248,16 +297,10 @@ def merge_outlines(outlines: pd.DataFrame) -> tuple[Node, list[tuple[str, list[N
 
 def outline_of(template: Node) -> tuple[str, list[Node]]:
     """A tree's outline, and its nodes by number."""
-    nodes, lines = [template], []
-
-    def visit(node: Node, number: int) -> None:
-        for child in node.children:
-            nodes.append(child)
-            lines.append(f"{number} {child.label}")
-            visit(child, len(nodes) - 1)
-
-    visit(template, 0)
-    return "\n".join(lines), nodes
+    nodes = walk(template)
+    number = {id(node): k for k, node in enumerate(nodes)}
+    parents = {id(child): number[id(node)] for node in nodes for child in node.children}
+    return "\n".join(f"{parents[id(node)]} {node.label}" for node in nodes[1:]), nodes
 
 
 def merge_group(outlines: pd.DataFrame) -> pd.DataFrame:
@@ -343,9 +386,7 @@ def learn_wrappers(pages: DataFrame) -> DataFrame:
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """page_id, url and text of every row of `pages` (page_id, url, html)."""
-    wrappers = learn_wrappers(pages).checkpoint()
-    if wrappers.count() <= BROADCAST_WRAPPERS:
-        wrappers = F.broadcast(wrappers)
+    wrappers = stored(learn_wrappers(pages), "wrappers")
 
     @F.arrow_udf("struct<outline: string, nodes: array<int>, texts: array<string>>")
     def parsed(html: pa.Array) -> pa.Array:

@@ -10,6 +10,7 @@ import base64
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -297,6 +298,25 @@ def test_outlines_of_a_host_are_merged_in_groups(spark, monkeypatch):
     assert all(r.text.startswith(f"T{r.page_id}\n") for r in found)
 
 
+def test_names_that_tell_a_state_hide_no_article(spark):
+    """Articles in containers whose names mention asides without being ones, deep and broken markup."""
+    texts = [prose(30) for _ in range(8)]
+    wrap = "<body class='single has-sidebar'><div class='content no-sidebar comments-open'><div class='elementor-widget'>"
+    rows = [(k, "http://a.example", f"{wrap}<h1>T{k}</h1><p>{t} <math><mi>x</mi></math></p></div></div><div class='cookie-banner'><p>{t[:9]}</div>")
+            for k, t in enumerate(texts)]
+    rows += [(20, "http://b.example", "<div>" * 5000 + texts[0] + "</div>" * 5000), (21, "http://b.example", "<div>" * 1200 + "<p>" + texts[1])]
+    found = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [found[k] for k in range(8)] == [f"T{k}\n{t} x" for k, t in enumerate(texts)]
+    assert (found[20], found[21]) == (texts[0], texts[1])
+
+
+@pytest.mark.parametrize("part", ["<a ", '<a b="', "<a b='\" ", "<", "<!-- ", "<!x ", "</b", "<script>", "<p></i>", '<p a=">'])
+def test_a_megabyte_of_broken_markup_is_read_at_once(part):
+    start = time.process_time()
+    page_text.parse("<p>text</p>" + part * (1_000_000 // len(part)))
+    assert time.process_time() - start < 20
+
+
 def test_url_rules_and_templates(spark):
     urls = ["http://X.Example.ORG/es/1", "http://example.org/en/12", "http://a.org/q", "https://n.net?x", None, "nourl", "http://c.com/de/4#f"]
     rules = (*url_templates.RULES, url_templates.Rule("mix.net", "/bad/1", "block"), url_templates.Rule("mix.net", "/good/1", "allow"))
