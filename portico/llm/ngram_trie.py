@@ -35,7 +35,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portico.llm.common import documents, held_out, lower_words, shared_folder, utf8
+from portico.llm.common import documents, free_disk, held_out, lower_words, shared_folder, utf8
 
 ORDER = 3
 DISCOUNT = 0.75
@@ -55,7 +55,8 @@ END = b" "
 
 
 def quantise(p: np.ndarray) -> np.ndarray:
-    return np.clip(np.round(-np.log(np.maximum(p, 1e-30)) * STEPS), 0, 65535).astype(np.uint16)
+    """Codes of probabilities; the largest code is kept for zero."""
+    return np.where(p > 0, np.clip(np.round(-np.log(np.maximum(p, 1e-30)) * STEPS), 0, 65534), 65535).astype(np.uint16)
 
 
 def restore(code: np.ndarray) -> np.ndarray:
@@ -380,10 +381,13 @@ def train(docs: DataFrame, folder: str, order: int = ORDER) -> Trie:
     words = count_words(texts).checkpoint()
     shards = max(-(-words.count() // SHARD_NODES), 1)
     trie.add_level(write_level(words.repartitionByRange(shards, "key").sortWithinPartitions("key"), trie))
+    del words
+    free_disk(docs.sparkSession)
     if order > 1 and trie.tokens:
         numbered = number_words(texts, trie).checkpoint()
         for level in range(1, order):
             trie.add_level(write_level(count_ngrams(numbered, trie), trie))
+            free_disk(docs.sparkSession)
     return trie
 
 
