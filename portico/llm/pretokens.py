@@ -16,9 +16,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Chunks that a worker remembers from lately read texts, and as many from before those.
-REMEMBERED = 250_000
+REMEMBERED = 450_000
 #: Texts split up at a time, which bounds memory.
-TEXTS = 500
+TEXTS = 1000
 #: Ids spelled at a time, which bounds memory.
 SPELLED = 1 << 17
 
