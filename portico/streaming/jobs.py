@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,17 +15,6 @@ from portico.schemas import BEHAVIOR_FLAGS, LOG_FAMILIES, LOG_TABLES
 from portico.sources.tables import command_is_open, read_raw, read_raw_stream
 from portico.sources.warehouse import Warehouse
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def _use_rocksdb(spark: SparkSession) -> None:
-    """Keep large streaming state off the JVM heap unless the session chose a provider."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    current = spark.conf.get(key, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(key, ROCKSDB)
-
-
 def log_stream(spark: SparkSession, root: str, columns: Sequence[str], max_files: int | None = None) -> DataFrame:
     """The three logs as one stream: log_family, timestamp, stripped door_id, columns
     and sensor_hit (any of the log's own flags equal to 1)."""
@@ -51,51 +39,6 @@ def log_stream(spark: SparkSession, root: str, columns: Sequence[str], max_files
     return out
 
 
-def upsert_partitions(
-    wh: Warehouse, table: str, updates: DataFrame, key: Sequence[str], partition: str
-) -> None:
-    """Replace the rows of `updates`' keys in the partitions they touch.
-
-    Only touched partitions are rewritten (dynamic partition overwrite). The merged
-    partitions are staged first, so the table is never overwritten while it is read.
-    Rows carry totals, so replaying a batch after a failure writes the same result.
-    """
-    spark = wh.spark
-    updates = updates.persist()
-    if updates.isEmpty():
-        updates.unpersist()
-        return
-    path = wh.path(table)
-    if wh.has_folder(table):
-        touched = updates.select(partition).distinct()
-        old = spark.read.parquet(path).join(touched, partition, "left_semi")
-        kept = old.join(updates.select(*key), list(key), "left_anti")
-        merged = kept.unionByName(updates.select(*old.columns))
-    else:
-        # A new table is written in place: replaying this batch after a failure
-        # overwrites the same partitions with the same totals.
-        try:
-            updates.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-                partition
-            ).parquet(path)
-        finally:
-            updates.unpersist()
-        return
-    stage = f"{path}.__stage_{uuid.uuid4().hex}"
-    merged.write.partitionBy(partition).parquet(stage)
-    try:
-        (
-            spark.read.parquet(stage)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition)
-            .parquet(path)
-        )
-    finally:
-        wh.drop_stage(stage)
-        updates.unpersist()
-
-
 def write_batch(wh: Warehouse, table: str, rows: DataFrame, batch_id: int) -> None:
     """Store a micro-batch's rows under its id, so a replayed batch overwrites itself."""
     rows.write.mode("overwrite").parquet(f"{wh.path(table)}/batch={batch_id}")
@@ -118,27 +61,33 @@ def streaming_daily_door_cycles(
     continuous: bool = False,
     max_files: int | None = None,
 ) -> DataFrame:
-    """Per (log family, door, day) rows and openings, upserted as rows stream in.
+    """Per (log family, door, day) rows and openings, kept up to date as rows stream in.
 
-    The running totals live in the checkpointed state store (one entry per door and
-    day, the size of the result itself); each micro-batch upserts the changed days
-    into the result table, partitioned by day, so late rows update their day.
+    Each micro-batch's counts are stored under its id, and a day is the sum of its batches, so a
+    late row updates its day, and a write that breaks off is replaced when its batch is repeated.
     """
-    _use_rocksdb(spark)
     wh = Warehouse(spark, warehouse or default_warehouse(spark, "stream-cycles"))
-    table = "daily_door_cycles"
-    rows = log_stream(spark, root, ["motor_command"], max_files)
-    agg = rows.groupBy("log_family", "door_id", F.to_date("timestamp").alias("day")).agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(command_is_open()).alias("cycles")
-    )
+    table, key = "daily_door_cycles", ["log_family", "door_id", "day"]
+    rows = log_stream(spark, root, ["motor_command"], max_files).withColumn("day", F.to_date("timestamp"))
 
-    def sink(batch: DataFrame, _batch_id: int) -> None:
-        upsert_partitions(wh, table, batch, ["log_family", "door_id", "day"], "day")
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        counts = {"rows": F.count("*"), "cycles": F.count_if(command_is_open())}
+        write_batch(wh, table, batch.groupBy(*key).agg(*(c.alias(name) for name, c in counts.items())), batch_id)
 
-    q = _run(agg.writeStream.outputMode("update").foreachBatch(sink), wh.path(f"_checkpoints/{table}"), continuous)
+    q = _run(rows.writeStream.foreachBatch(sink), wh.path(f"_checkpoints/{table}"), continuous)
     if continuous:
         return q
-    return spark.read.parquet(wh.path(table)).select("log_family", "door_id", "day", "rows", "cycles")
+    return spark.read.parquet(wh.path(table)).groupBy(*key).agg(F.sum("rows").alias("rows"), F.sum("cycles").alias("cycles"))
+
+
+def door_health(parts: DataFrame) -> DataFrame:
+    """Sum the batches' partial totals to one row per door."""
+    totals = parts.groupBy("door_id").agg(
+        *(F.sum(c).alias(c) for c in ("readings", "temps", "temp_sum", "emergency_stops", "sensor_rows")),
+        *(F.max(c).alias(c) for c in ("max_motor_temp", "last_seen")),
+    )
+    mean = F.try_divide("temp_sum", "temps").alias("avg_motor_temp")
+    return totals.select("door_id", "readings", mean, "max_motor_temp", "emergency_stops", "sensor_rows", "last_seen")
 
 
 def streaming_door_health(
@@ -148,37 +97,29 @@ def streaming_door_health(
     *,
     continuous: bool = False,
     max_files: int | None = None,
-    buckets: int = 64,
 ) -> DataFrame:
     """Running per-door readings, temperature, emergency stops, sensor rows and last seen.
 
-    The result table is split into hash buckets of door_id so that each micro-batch
-    rewrites only the buckets of the doors it changed.
+    Stored like the daily cycles: no door's total is ever rewritten.
     """
-    _use_rocksdb(spark)
     wh = Warehouse(spark, warehouse or default_warehouse(spark, "stream-health"))
-    table = "door_health"
+    table, t = "door_health", F.col("motor_temperature")
     rows = log_stream(spark, root, ["motor_temperature", "emergency_stop_activated"], max_files)
-    t = F.col("motor_temperature")
-    agg = rows.groupBy("door_id").agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.avg(t).alias("avg_motor_temp"),
-        F.max(t).alias("max_motor_temp"),
-        F.count_if(F.col("emergency_stop_activated") == 1).alias("emergency_stops"),
-        F.count_if(F.col("sensor_hit")).alias("sensor_rows"),
-        F.max("timestamp").alias("last_seen"),
-    )
 
-    def sink(batch: DataFrame, _batch_id: int) -> None:
-        b = batch.withColumn("bucket", F.pmod(F.xxhash64("door_id"), F.lit(buckets)).cast("int"))
-        upsert_partitions(wh, table, b, ["door_id"], "bucket")
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        totals = batch.groupBy("door_id").agg(
+            F.count("*").alias("readings"),
+            F.count(t).alias("temps"),
+            F.sum(t).alias("temp_sum"),
+            F.max(t).alias("max_motor_temp"),
+            F.count_if(F.col("emergency_stop_activated") == 1).alias("emergency_stops"),
+            F.count_if(F.col("sensor_hit")).alias("sensor_rows"),
+            F.max("timestamp").alias("last_seen"),
+        )
+        write_batch(wh, table, totals, batch_id)
 
-    q = _run(agg.writeStream.outputMode("update").foreachBatch(sink), wh.path(f"_checkpoints/{table}"), continuous)
-    if continuous:
-        return q
-    return spark.read.parquet(wh.path(table)).select(
-        "door_id", "readings", "avg_motor_temp", "max_motor_temp", "emergency_stops", "sensor_rows", "last_seen"
-    )
+    q = _run(rows.writeStream.foreachBatch(sink), wh.path(f"_checkpoints/{table}"), continuous)
+    return q if continuous else door_health(spark.read.parquet(wh.path(table)))
 
 
 def hourly_load(parts: DataFrame) -> DataFrame:
@@ -193,11 +134,30 @@ def hourly_load(parts: DataFrame) -> DataFrame:
     return total.select("door_id", "window_start", end, "readings", "openings", "max_motor_temp")
 
 
-def closed_windows(parts: DataFrame, lateness: str = "3 days") -> DataFrame:
-    """The windows that ended at least `lateness` before the latest one began."""
-    latest = parts.agg(F.max("window_start")).first()[0]
-    done = F.col("window_end") + F.expr(f"INTERVAL {lateness}") <= F.lit(latest).cast("timestamp_ntz")
-    return hourly_load(parts).where(done)
+def publish_windows(wh: Warehouse, table: str, batch_id: int, lateness: str = "3 days") -> None:
+    """Publish the windows that have closed since the last batch, and closed ones that this batch corrects.
+
+    A window closes `lateness` after its end, by the latest window seen. Each batch's windows are
+    published under its id with all their readings so far, so repeating a batch changes nothing.
+    """
+    parts = wh.spark.read.parquet(wh.path(table)).where(F.col("batch") <= batch_id)
+    new = F.col("batch") == batch_id
+    latest, before = parts.agg(F.max("window_start"), F.max(F.when(~new, F.col("window_start")))).first()
+    if latest is None:
+        return
+    settled = F.col("window_start") + F.expr(f"INTERVAL 1 HOUR + INTERVAL {lateness}")
+    was_open = F.lit(before is None) | (settled > F.lit(before).cast("timestamp_ntz"))
+    closed = parts.where(settled <= F.lit(latest).cast("timestamp_ntz"))
+    changed = closed.where(new | was_open).select("door_id", "window_start").distinct()
+    write_batch(wh, f"{table}_published", hourly_load(closed.join(changed, ["door_id", "window_start"], "left_semi")), batch_id)
+
+
+def published_windows(wh: Warehouse, table: str = "hourly_door_load") -> DataFrame:
+    """The closed windows, each as last published."""
+    rows = wh.spark.read.parquet(wh.path(f"{table}_published"))
+    values = [c for c in rows.columns if c not in ("door_id", "window_start", "batch")]
+    last = rows.groupBy("door_id", "window_start").agg(F.max_by(F.struct(*values), "batch").alias("last"))
+    return last.select("door_id", "window_start", "last.*")
 
 
 def streaming_hourly_door_load(
@@ -212,7 +172,7 @@ def streaming_hourly_door_load(
 
     Each micro-batch is counted alone and its counts stored under the batch's id; a window is
     the sum of its batches. No state is kept between batches and no row is too late to count:
-    a late row corrects its window. `closed_windows` gives those that have settled.
+    a late row corrects its window. Windows are published once they close; see `published_windows`.
     """
     wh = Warehouse(spark, warehouse or default_warehouse(spark, "stream-hourly"))
     table = "hourly_door_load"
@@ -225,6 +185,7 @@ def streaming_hourly_door_load(
             F.max("motor_temperature").alias("max_motor_temp"),
         )
         write_batch(wh, table, counts, batch_id)
+        publish_windows(wh, table, batch_id)
 
     q = _run(rows.writeStream.foreachBatch(sink), wh.path(f"_checkpoints/{table}"), continuous)
     return q if continuous else hourly_load(spark.read.parquet(wh.path(table)))

@@ -1,8 +1,12 @@
+import datetime as dt
 import shutil
+from pathlib import Path
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from portico.plans import behavior
+from portico.sources.warehouse import Warehouse
 from portico.streaming import jobs
 from tests.compare import assert_matches, duck
 
@@ -79,14 +83,32 @@ def test_files_in_any_order_give_the_same_rows(spark, tmp_path, sf0001):
         pq.write_table(rows[:half], folder / "part-0.parquet")
         late[folder / "part-1.parquet"] = rows[half:]
     wh = str(tmp_path / "wh")
-    for job in (jobs.streaming_hourly_door_load, jobs.streaming_incident_enrichment):
+    every = (jobs.streaming_hourly_door_load, jobs.streaming_incident_enrichment, jobs.streaming_daily_door_cycles)
+    for job in every:
         job(spark, str(tmp_path), warehouse=wh, max_files=1)
     for path, rows in late.items():
         pq.write_table(rows, path)
-    for job in (jobs.streaming_hourly_door_load, jobs.streaming_incident_enrichment):
+    for job in every:
         got = job(spark, str(tmp_path), warehouse=wh, max_files=1)
         whole = job(spark, sf0001, warehouse=str(tmp_path / f"whole-{job.__name__}"))
         assert sorted(map(str, got.collect())) == sorted(map(str, whole.collect()))
+    # Published are the windows that ended three days before the latest one, late readings included.
+    hourly = jobs.hourly_load(spark.read.parquet(f"{wh}/hourly_door_load"))
+    limit = hourly.agg(F.max("window_start")).first()[0] - dt.timedelta(days=3)
+    published = jobs.published_windows(Warehouse(spark, wh)).select(*hourly.columns)
+    assert published.count() > 0
+    assert sorted(map(str, published.collect())) == sorted(map(str, hourly.where(F.col("window_end") <= F.lit(limit)).collect()))
+
+
+def test_a_write_that_broke_off_loses_no_door(spark, sf0001, scratch_dir):
+    """The batch's files were half written when the job stopped, and its progress wasn't saved."""
+    whole = _rows(jobs.streaming_door_health(spark, sf0001, warehouse=scratch_dir))
+    folder = Path(scratch_dir)
+    for part in sorted((folder / "door_health" / "batch=0").glob("*.parquet"))[1:]:
+        part.unlink()
+    for saved in list((folder / "_checkpoints" / "door_health" / "commits").glob("*0*")):
+        saved.unlink()
+    assert _rows(jobs.streaming_door_health(spark, sf0001, warehouse=scratch_dir)) == whole
 
 
 def test_stream_resumes_over_arriving_files(spark, tmp_path, sf001):
