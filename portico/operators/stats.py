@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _kth_smallest(values: DataFrame, k: int, bins: int, collect_limit: int) -> float:
+def kth_smallest(values: DataFrame, k: int, bins: int = 2048, collect_limit: int = 4096) -> float:
     """Value of 0-based rank k in column `v` (non-null, non-NaN), exactly."""
     stats = values.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).first()
     lo, hi, below = stats["lo"], stats["hi"], 0
@@ -59,7 +59,7 @@ def exact_quantile(
         return None
     pos = q * (n - 1)
     k_lo, k_hi = math.floor(pos), math.ceil(pos)
-    v_lo = _kth_smallest(values, k_lo, bins, collect_limit)
+    v_lo = kth_smallest(values, k_lo, bins, collect_limit)
     if k_hi == k_lo:
         return v_lo
     not_above = values.where(F.col("v") <= v_lo).count()
