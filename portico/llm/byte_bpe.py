@@ -15,13 +15,12 @@ import base64
 import functools
 import os
 import struct
-from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import regex
 import sentencepiece
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portico.llm.common import documents
@@ -109,30 +108,24 @@ def _worker_bpe(ranks: bytes) -> ByteBPE:
     return ByteBPE(ranks)
 
 
-def bpe_columns(spark: SparkSession, ranks_path: str) -> tuple[Callable[[Column], Column], Callable[[Column], Column]]:
-    """Functions that encode a text column to packed ids, and packed ids to bytes.
+def encode_documents(docs: DataFrame, ranks_path: str, *carried: str) -> DataFrame:
+    """doc_id, carried columns, ids (packed) and decoded (the bytes that the ids stand for).
 
     The rank file is read here and sent to the executors, which need not have it.
     """
     with open(ranks_path, "rb") as file:
-        ranks = spark.sparkContext.broadcast(file.read())
-
-    @F.arrow_udf("binary")
-    def encode(texts: pa.Array) -> pa.Array:
-        return in_slices(texts, _worker_bpe(ranks.value).encode)
-
-    @F.arrow_udf("binary")
-    def decode(ids: pa.Array) -> pa.Array:
-        return pa.array((_worker_bpe(ranks.value).decode(own.as_py()) for own in ids), pa.binary())
-
-    return lambda text: encode(F.coalesce(text, F.lit(""))), decode
-
-
-def encode_documents(docs: DataFrame, ranks_path: str, *carried: str) -> DataFrame:
-    """doc_id, carried columns, ids (packed) and decoded (the bytes that the ids stand for)."""
-    encode, decode = bpe_columns(docs.sparkSession, ranks_path)
-    coded = docs.select("doc_id", *carried, encode(F.col("text")).alias("ids"))
-    return coded.withColumn("decoded", decode(F.col("ids")))
+        ranks = docs.sparkSession.sparkContext.broadcast(file.read())
+
+    # One function for both columns: Spark would run an encoder again for what decodes its result.
+    @F.arrow_udf("ids binary, decoded binary")
+    def code(texts: pa.Array) -> pa.Array:
+        bpe = _worker_bpe(ranks.value)
+        ids = in_slices(texts, bpe.encode)
+        decoded = pa.array((bpe.decode(own.as_py()) for own in ids), pa.binary())
+        return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+    coded = docs.select("doc_id", *carried, code(F.coalesce("text", F.lit(""))).alias("coded"))
+    return coded.select("doc_id", *carried, "coded.*")
 
 
 def document_tokens(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
