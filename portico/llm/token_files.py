@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from portico.llm.common import documents, shared_folder
-from portico.llm.pretokens import ChunkEncoder, pack
+from portico.llm.pretokens import TEXTS, ChunkEncoder, pack
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
@@ -103,7 +103,7 @@ def write_token_files(
         store, path = fs.FileSystem.from_uri(folder)
         store.create_dir(path)
         end, position, part, name = np.array([end_id], kind).tobytes(), 0, None, uuid.uuid4().hex
-        for batch in batches:
+        for batch in (whole.slice(k, TEXTS) for whole in batches for k in range(0, len(whole), TEXTS)):
             if part is None:
                 part = batch["part"][0].as_py()
                 sinks = [store.open_output_stream(f"{path}/.{name}.{kind_}") for kind_ in ("ids", "docs")]
