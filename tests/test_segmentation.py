@@ -5,6 +5,7 @@ import pytest
 from portico.operators import dbscan as db
 from portico.operators import gmm, kmeans
 from portico.operators.cluster_metrics import davies_bouldin_calinski, principal_components, silhouette_values
+from portico.operators.graph import connected_components
 from portico.plans import segmentation as job
 from tests.compare import assert_matches
 
@@ -223,3 +224,17 @@ def test_hierarchical_search_finds_six_groups_and_marks_one_best(spark):
     assert len(kept) > 0.9 * len(ids)
     assert same_partition([best[i] for i in kept], [t for i, t in zip(ids, truth) if best[i] >= 0])
     assert [row[4] for row in res.trials()].count(True) == 1
+
+
+def test_dense_points_are_linked_without_a_row_for_each_pair(spark, monkeypatch):
+    counted = []
+
+    def components(vertices, edges, group):
+        counted.append(edges.count())
+        return connected_components(vertices, edges, group)
+
+    monkeypatch.setattr(db, "connected_components", components)
+    ids = [f"D{i:04d}" for i in range(1200)]
+    got = db.dbscan(frame(spark, ids, np.zeros((1200, 5))), job.Z, 0.8, 10).collect()
+    assert len(got) == 1200 and {(r.cluster, r.is_core) for r in got} == {(0, True)}
+    assert counted[0] < 10 * 1200
