@@ -1,6 +1,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from portico.operators import dbscan as db
 from portico.operators import gmm, kmeans
@@ -238,3 +239,13 @@ def test_dense_points_are_linked_without_a_row_for_each_pair(spark, monkeypatch)
     got = db.dbscan(frame(spark, ids, np.zeros((1200, 5))), job.Z, 0.8, 10).collect()
     assert len(got) == 1200 and {(r.cluster, r.is_core) for r in got} == {(0, True)}
     assert counted[0] < 10 * 1200
+
+
+def test_silhouettes_of_many_points_are_found_in_several_tasks(spark):
+    ids, x, truth = six_groups(350)
+    labels = spark.createDataFrame([("t", i, int(t)) for i, t in zip(ids, truth)], "labeling string, door_id string, label int")
+    values = silhouette_values(frame(spark, ids, x), labels, job.Z)
+    got = values.select("door_id", "silhouette", F.spark_partition_id().alias("task")).collect()
+    assert len({r.task for r in got}) > 1
+    found = {r.door_id: r.silhouette for r in got}
+    assert np.allclose([found[i] for i in ids], brute_silhouette(x, truth), atol=1e-9)
