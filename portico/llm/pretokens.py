@@ -91,10 +91,15 @@ class ChunkEncoder:
         encode: Callable[[list[str]], Iterable[bytes]],
         kind: str | np.dtype = "<u4",
         cut: Callable[[str], list[str] | None] = cut_before_words,
+        encode_cut: Callable[[list[str]], Iterable[bytes]] | None = None,
     ):
-        """`encode` gives the packed ids, of type `kind`, of each of several strings."""
+        """`encode` gives the packed ids, of type `kind`, of each of several strings.
+
+        `encode_cut` does so for strings that each start with the space of a cut.
+        """
         self.encode, self.kind, self.cut = encode, np.dtype(kind), cut
-        self.chunks = Memory(lambda chunks: encode([" " + chunk for chunk in chunks]))
+        encode_cut = encode_cut or encode
+        self.chunks = Memory(lambda chunks: encode_cut([" " + chunk for chunk in chunks]))
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         found: list[bytes] = []
@@ -113,7 +118,7 @@ class ChunkEncoder:
     def _encode_plain(self, texts: list[str]) -> list[bytes]:
         split = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
         words = split.flatten().dictionary_encode()
-        distinct, firsts = words.dictionary.to_pylist(), np.asarray(split.offsets)
+        distinct, firsts = words.dictionary.to_numpy(zero_copy_only=False).tolist(), np.asarray(split.offsets)
         known = self.chunks.learn(set(distinct))
         # What precedes the first space has none before it, so it has an entry of its own.
         heads = self.encode([distinct[k] for k in np.asarray(words.indices)[firsts[:-1]].tolist()])

@@ -32,6 +32,8 @@ from portico.llm.pretokens import TEXTS, ChunkEncoder, pack
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 SEQUENCE_LENGTH = 2048
+#: Words encoded as one string.
+STRUNG = 64
 #: Sequences in a record batch.
 BATCH_SEQUENCES = 256
 
@@ -49,7 +51,24 @@ def _encoder(definition: bytes) -> tuple[ChunkEncoder, np.dtype]:
     def encode(chunks: list[str]) -> list[bytes]:
         return pack([coded.ids for coded in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)], kind)
 
-    return ChunkEncoder(encode, kind), kind
+    # Of a byte-level token, each character stands for one byte of text.
+    sizes = np.zeros(tokenizer.get_vocab_size(), np.int64)
+    for token, number in tokenizer.get_vocab().items():
+        sizes[number] = len(token)
+
+    def encode_cut(chunks: list[str]) -> list[bytes]:
+        # Chunks keep their ids when strung together, and the ids' sizes tell where each one ends.
+        strung = ["".join(chunks[k : k + STRUNG]) for k in range(0, len(chunks), STRUNG)]
+        packed = b"".join(encode(strung))
+        ends = np.cumsum([len(chunk) if chunk.isascii() else len(chunk.encode()) for chunk in chunks], dtype=np.int64)
+        reached = np.cumsum(sizes[np.frombuffer(packed, kind)])
+        last = np.searchsorted(reached, ends)
+        if not len(last) or last[-1] >= len(reached) or not np.array_equal(reached[last], ends):
+            return encode(chunks)  # The tokenizer changes the text, so its tokens have other sizes.
+        places = ((last + 1) * kind.itemsize).tolist()
+        return [packed[a:b] for a, b in zip([0, *places], places)]
+
+    return ChunkEncoder(encode, kind, encode_cut=encode_cut), kind
 
 
 class SequenceWriter:

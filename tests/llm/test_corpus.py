@@ -115,6 +115,30 @@ def test_token_files_read_back(spark, rows):
     assert [r.start for r in found] == starts.tolist()
 
 
+def test_words_are_encoded_strung_together(monkeypatch):
+    class Counted:
+        def __init__(self, tokenizer):
+            self.tokenizer, self.strings = tokenizer, 0
+
+        def __getattr__(self, name):
+            return getattr(self.tokenizer, name)
+
+        def encode_batch_fast(self, texts, **options):
+            self.strings += len(texts)
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE), "rb") as file:
+        definition = file.read()
+    plain = Tokenizer.from_str(definition.decode())
+    counted = Counted(plain)
+    monkeypatch.setattr(token_files, "Tokenizer", type("Made", (), {"from_str": staticmethod(lambda _: counted)}))
+    encode, kind = token_files._encoder.__wrapped__(definition)
+    texts = [" ".join(f"{word}é{k}" for word in WORDS) for k in range(3)] + ["two  spaces \n and an end ", ""]
+    found = [np.frombuffer(ids, kind).tolist() for ids in encode(texts)]
+    assert found == [plain.encode(text, add_special_tokens=False).ids for text in texts]
+    assert counted.strings < len(WORDS)
+
+
 def test_quality_ledger_matches_plain_counts(spark):
     lines = [(20, "a b c a b c a b\nx y\nx y\n\n x y"), (21, "$$$ | <b> " * 60), (22, "q " * 70)]
     rows = TEXTS + lines
