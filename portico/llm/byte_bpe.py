@@ -15,6 +15,7 @@ import base64
 import functools
 import os
 import struct
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +23,10 @@ import regex
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from portico.llm.common import documents
-from portico.llm.pretokens import ChunkEncoder, Spelling, in_slices, pack
+from portico.llm.pretokens import TEXTS, ChunkEncoder, Spelling, pack
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 #: How the vocabulary's texts are split before merging.
@@ -116,16 +118,19 @@ def encode_documents(docs: DataFrame, ranks_path: str, *carried: str) -> DataFra
     with open(ranks_path, "rb") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
 
-    # One function for both columns: Spark would run an encoder again for what decodes its result.
-    @F.arrow_udf("ids binary, decoded binary")
-    def code(texts: pa.Array) -> pa.Array:
+    names = list(dict.fromkeys(["doc_id", *carried]))
+    kept = docs.select(*names)
+
+    # A few texts at a time, so that neither side holds the results of a whole batch.
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _worker_bpe(ranks.value)
-        ids = in_slices(texts, bpe.encode)
-        decoded = pa.array((bpe.decode(own.as_py()) for own in ids), pa.binary())
-        return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+        for some in (whole.slice(k, TEXTS) for whole in batches for k in range(0, len(whole), TEXTS)):
+            ids = bpe.encode([text or "" for text in some["text"].to_pylist()])
+            columns = [*map(some.column, names), pa.array(ids, pa.binary()), pa.array(map(bpe.decode, ids), pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, [*names, "ids", "decoded"])
 
-    coded = docs.select("doc_id", *carried, code(F.coalesce("text", F.lit(""))).alias("coded"))
-    return coded.select("doc_id", *carried, "coded.*")
+    schema = StructType([*kept.schema.fields, StructField("ids", BinaryType()), StructField("decoded", BinaryType())])
+    return docs.select(*dict.fromkeys([*names, "text"])).mapInArrow(code, schema)
 
 
 def document_tokens(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
