@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import gc
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -84,16 +83,6 @@ def select_rows(docs: DataFrame, named: DataFrame, how: str) -> DataFrame:
     return kept.select(*docs.columns)
 
 
-def free_disk(spark: SparkSession) -> None:
-    """Have Spark delete the shuffle files and checkpoints that nothing refers to any more.
-
-    It does so when its driver collects garbage, which a job with large files but few objects on
-    the driver may otherwise not see until it ends.
-    """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
-
-
 def stored(rows: DataFrame, job: str) -> DataFrame:
     """`rows`, written once and read back, so that Spark knows their size when it plans joins."""
     folder = shared_folder(rows.sparkSession, job)

@@ -35,7 +35,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portico.llm.common import documents, free_disk, held_out, lower_words, shared_folder, utf8
+from portico.llm.common import documents, held_out, lower_words, shared_folder, utf8
+from portico.sources.scratch import free_disk
 
 ORDER = 3
 DISCOUNT = 0.75

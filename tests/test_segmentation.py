@@ -8,6 +8,7 @@ from portico.operators import gmm, kmeans
 from portico.operators.cluster_metrics import davies_bouldin_calinski, principal_components, silhouette_values
 from portico.operators.graph import connected_components
 from portico.plans import segmentation as job
+from portico.plans.behavior import behavior_metrics_frame
 from tests.compare import assert_matches
 
 CASES = [
@@ -249,3 +250,19 @@ def test_silhouettes_of_many_points_are_found_in_several_tasks(spark):
     assert len({r.task for r in got}) > 1
     found = {r.door_id: r.silhouette for r in got}
     assert np.allclose([found[i] for i in ids], brute_silhouette(x, truth), atol=1e-9)
+
+
+def test_metrics_are_computed_once(spark, sf0001, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    def metrics(session, root):
+        rows = behavior_metrics_frame(session, root)
+        return rows.mapInPandas(counted, rows.schema)
+
+    monkeypatch.setattr(job, "behavior_metrics_frame", metrics)
+    assert len(job.standardized_behavior_features(spark, sf0001).collect()) == read.value
