@@ -84,6 +84,18 @@ def test_clusters_equal_the_plain_version(spark, monkeypatch, seed, block, band)
         assert got == plain_hdbscan(x, setting), setting
 
 
+def test_a_few_thousand_points_share_one_tree(spark, monkeypatch):
+    def joined(*_):
+        raise AssertionError("trees of several blocks are joined")
+
+    monkeypatch.setattr(hdbscan, "spanning_forest", joined)
+    points = spark.range(2000).selectExpr("string(id) door_id", "double(id) a")
+    tree = hdbscan.reachability_trees(points, ["a"], [1, 3]).collect()
+    # A point's third nearest, itself included, is next to it, but for the two at the ends.
+    assert sorted(r.weight for r in tree if r.min_samples == 1) == [1.0] * 1999
+    assert sorted(r.weight for r in tree if r.min_samples == 3) == [1.0] * 1997 + [2.0] * 2
+
+
 def test_few_points_are_noise(spark):
     for n in (0, 1, 3):
         points = spark.createDataFrame([(f"d{k}", float(k)) for k in range(n)], "door_id string, a double")
