@@ -266,3 +266,15 @@ def test_metrics_are_computed_once(spark, sf0001, monkeypatch):
 
     monkeypatch.setattr(job, "behavior_metrics_frame", metrics)
     assert len(job.standardized_behavior_features(spark, sf0001).collect()) == read.value
+
+
+def test_fits_share_a_few_thousand_points_among_tasks(spark):
+    points, rows = kmeans.compact(spark.range(8000, numPartitions=1))
+    assert (rows, points.rdd.getNumPartitions()) == (8000, 8)
+    assert points.distinct().count() == 8000
+    runs = [kmeans.Run(0, 2, "k-means++", 50, 1e-4, 1)]
+    # Two groups of points made up for the test.
+    x = spark.range(4000).selectExpr("string(id) door_id", "double(id % 2 * 100 + id % 5) a")
+    centres, inertia = kmeans.lloyd(x, ["a"], runs)
+    assert sorted(centres[0].ravel()) == pytest.approx([2, 102])
+    assert inertia[0] == pytest.approx(8000)
