@@ -29,6 +29,8 @@ from portico.llm.common import documents
 from portico.llm.pretokens import TEXTS, ChunkEncoder, Spelling, pack
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
+#: Chunks that a worker remembers. Most of those beyond are rare and cheaper to encode again than to keep.
+REMEMBERED = 100_000
 #: How the vocabulary's texts are split before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -91,7 +93,7 @@ class ByteBPE:
             model_proto=sentencepiece_model([token for _, token in by_rank])
         )
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.encode = ChunkEncoder(self._encode_chunks)
+        self.encode = ChunkEncoder(self._encode_chunks, remembered=REMEMBERED)
 
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
         # A word of letters, with or without a space before it, is one match of the pattern.
@@ -128,6 +130,9 @@ def encode_documents(docs: DataFrame, ranks_path: str, *carried: str) -> DataFra
             ids = bpe.encode([text or "" for text in some["text"].to_pylist()])
             columns = [*map(some.column, names), pa.array(ids, pa.binary()), pa.array(map(bpe.decode, ids), pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, [*names, "ids", "decoded"])
+            del some, ids, columns
+            # Else Arrow keeps the room of earlier batches beside that of the next.
+            pa.default_memory_pool().release_unused()
 
     schema = StructType([*kept.schema.fields, StructField("ids", BinaryType()), StructField("decoded", BinaryType())])
     return docs.select(*dict.fromkeys([*names, "text"])).mapInArrow(code, schema)

@@ -52,15 +52,15 @@ def in_slices(texts: pa.Array, encode: Callable[[list[str]], list[bytes]]) -> pa
 class Memory:
     """What a function gave for strings used lately. When full, those unused for the longest time go."""
 
-    def __init__(self, function: Callable[[list[str]], Iterable[bytes]]):
+    def __init__(self, function: Callable[[list[str]], Iterable[bytes]], remembered: int = REMEMBERED):
         """`function` gives the values of several strings."""
-        self.function = function
+        self.function, self.remembered = function, remembered
         self.known: dict[str, bytes] = {}
         self.before: dict[str, bytes] = {}
 
     def learn(self, wanted: set[str]) -> Callable[[str], bytes]:
         """A function that gives the value of each of the `wanted` strings."""
-        if len(self.known) > REMEMBERED:
+        if len(self.known) > self.remembered:
             self.before, self.known = self.known, {}
         new = wanted.difference(self.known)
         if self.before:
@@ -92,6 +92,7 @@ class ChunkEncoder:
         kind: str | np.dtype = "<u4",
         cut: Callable[[str], list[str] | None] = cut_before_words,
         encode_cut: Callable[[list[str]], Iterable[bytes]] | None = None,
+        remembered: int = REMEMBERED,
     ):
         """`encode` gives the packed ids, of type `kind`, of each of several strings.
 
@@ -99,7 +100,7 @@ class ChunkEncoder:
         """
         self.encode, self.kind, self.cut = encode, np.dtype(kind), cut
         encode_cut = encode_cut or encode
-        self.chunks = Memory(lambda chunks: encode_cut([" " + chunk for chunk in chunks]))
+        self.chunks = Memory(lambda chunks: encode_cut([" " + chunk for chunk in chunks]), remembered)
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         found: list[bytes] = []

@@ -415,3 +415,14 @@ def test_template_tree_equals_a_plain_one(spark):
 )
 def test_empty_tables(spark, job):
     assert job(table(spark, [])).isEmpty()
+
+
+def test_byte_bpe_remembers_few_words():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANKS_FILE)
+    with open(path, "rb") as file:
+        bpe = byte_bpe.ByteBPE(file.read())
+    for k in range(8):
+        # Words made up for the test, none of them twice.
+        text = " ".join(f"w{n}" for n in range(k * 60_000, (k + 1) * 60_000))
+        assert bpe.decode(bpe.encode([text])[0]) == text.encode()
+    assert len(bpe.encode.chunks.known) + len(bpe.encode.chunks.before) <= 400_000
