@@ -278,3 +278,41 @@ def test_fits_share_a_few_thousand_points_among_tasks(spark):
     centres, inertia = kmeans.lloyd(x, ["a"], runs)
     assert sorted(centres[0].ravel()) == pytest.approx([2, 102])
     assert inertia[0] == pytest.approx(8000)
+
+
+def test_passes_of_a_fit_plan_no_queries(spark, monkeypatch):
+    ids, x, _ = six_groups()
+    pts = frame(spark, ids, x)
+    queries, collect = [], type(pts).collect
+
+    def counted(df):
+        queries.append(df)
+        return collect(df)
+
+    monkeypatch.setattr(type(pts), "collect", counted)
+    seen = []
+    for passes in (2, 12):
+        queries.clear()
+        gmm.fit_mixtures(pts, job.Z, [gmm.Fit(0, 5, "full", passes, 0.0, 1)])
+        kmeans.lloyd(pts, job.Z, [kmeans.Run(0, 5, "random", passes, 0.0, 1)])
+        seen.append(len(queries))
+    assert seen[0] == seen[1]
+
+
+def test_mixtures_share_one_pass(spark):
+    _, x, _ = six_groups()
+    a, b = np.diag([1.0, 2, 3, 4, 5]), np.eye(5) + 0.3
+    mixtures = [(x[:2], np.stack([a, b]), np.array([0.4, 0.6])), (x[2:3], b[None], np.ones(1))]
+    likelihood, moments = gmm.expectation(x.T, mixtures)
+    at = 0
+    for (means, covs, weights), total in zip(mixtures, likelihood):
+        apart = x[:, None] - means
+        far = np.einsum("nki,kij,nkj->nk", apart, np.linalg.inv(covs), apart)
+        density = weights * np.exp(-far / 2) / np.sqrt(np.linalg.det(2 * np.pi * covs))
+        assert total == pytest.approx(np.log(density.sum(1)).sum())
+        share = density / density.sum(1, keepdims=True)
+        own = moments[at : at + len(means)]
+        assert np.allclose(own[:, 0], share.sum(0))
+        assert np.allclose(own[:, 1:6], share.T @ x)
+        assert np.allclose(own[:, 6:].reshape(-1, 5, 5), np.einsum("nk,ni,nj->kij", share, x, x))
+        at += len(means)
