@@ -316,3 +316,20 @@ def test_mixtures_share_one_pass(spark):
         assert np.allclose(own[:, 1:6], share.T @ x)
         assert np.allclose(own[:, 6:].reshape(-1, 5, 5), np.einsum("nk,ni,nj->kij", share, x, x))
         at += len(means)
+
+
+def test_only_parts_of_blocks_are_linked(spark, monkeypatch):
+    counted = []
+
+    def components(vertices, edges, group):
+        counted.append((vertices.count(), edges.count()))
+        return connected_components(vertices, edges, group)
+
+    monkeypatch.setattr(db, "connected_components", components)
+    # Two dense groups made up for the test, dealt over three blocks.
+    x = np.zeros((1200, 5))
+    x[600:] = 5
+    got = db.dbscan(frame(spark, [f"D{i:04d}" for i in range(1200)], x), job.Z, 0.8, 10).collect()
+    assert {(r.door_id >= "D0600", r.cluster) for r in got} == {(False, 0), (True, 1)}
+    [(vertices, edges)] = counted
+    assert vertices == 6 and edges < 50
